@@ -96,9 +96,8 @@ def product_rows(raw: RawTables) -> DataFrame:
         "product_id", "product_category_name", "product_weight_g", "product_length_cm",
         "product_height_cm", "product_width_cm", "_file", "_row")
     first = _first_in_table_order(src, "product_id")
-    lookup = raw.categories.select("product_category_name",
-                                   "product_category_name_english").dropDuplicates(
-                                       ["product_category_name"])
+    lookup = raw.categories.groupBy("product_category_name").agg(
+        F.min("product_category_name_english").alias("product_category_name_english"))
     # The lookup is a fixed list of category names, not growing with the data.
     named = first.join(F.broadcast(lookup), "product_category_name", "left")
     category = "coalesce(product_category_name_english, product_category_name, 'unknown')"

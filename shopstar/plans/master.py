@@ -75,9 +75,8 @@ def joined_orders(raw: RawTables) -> DataFrame:
                                    "product_length_cm", "product_height_cm", "product_width_cm")
     sellers = raw.sellers.select("seller_id", "seller_city", "seller_state")
     # A lookup: a pair listed twice must not double the items it translates.
-    translation = raw.categories.select("product_category_name",
-                                        "product_category_name_english").dropDuplicates(
-                                            ["product_category_name"])
+    translation = raw.categories.groupBy("product_category_name").agg(
+        F.min("product_category_name_english").alias("product_category_name_english"))
     reviews = latest_review_per_order(raw.reviews).select("order_id", "review_score")
     payments = largest_payment_per_order(raw.payments).select(
         "order_id", "payment_type", "payment_installments", "payment_value")
