@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions import half_even_sql, ratio_sql
 from shopstar.plans.star import star_view
+from shopstar.plans.warehouse_sql import half_even, with_warehouse
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -237,3 +238,119 @@ def customer_repeat_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_repeat_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten customers with the most orders."""
     return top_repeat_customers_from(star_view(spark, raw_dir))
+
+
+# Reference SQL (DuckDB) for each report, over the warehouse chain of ``warehouse_sql``.
+
+MONTHLY_REVENUE_SQL = with_warehouse(f"""
+, monthly AS (
+  SELECT purchase_year, purchase_month, month_name, CAST(sum(total_revenue) AS DECIMAL(28,2))
+         AS total_revenue, count(DISTINCT order_id) AS total_orders, count(*) AS total_items,
+         avg(review_score) AS avg_review
+  FROM star GROUP BY ALL)
+SELECT purchase_year, purchase_month, month_name, total_revenue, total_orders, total_items,
+       avg_review,
+       {half_even("CAST(total_revenue - lag(total_revenue) OVER w AS DOUBLE) / nullif(CAST(lag(total_revenue) OVER w AS DOUBLE), 0) * 100")}
+         AS mom_growth_pct
+FROM monthly WINDOW w AS (ORDER BY purchase_year, purchase_month)""")
+
+_CATEGORY_FIGURES = """
+, figures AS (
+  SELECT product_category, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+         count(DISTINCT order_id) AS total_orders, avg(review_score) AS avg_review,
+         avg(delivery_days) AS avg_delivery
+  FROM star GROUP BY product_category)"""
+
+TOP_CATEGORIES_BY_REVENUE_SQL = with_warehouse(_CATEGORY_FIGURES + """
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_category) AS INTEGER)
+         AS rank_position, product_category, total_revenue, total_orders, avg_review,
+       avg_delivery
+FROM figures ORDER BY total_revenue DESC, product_category LIMIT 10""")
+
+TOP_CATEGORIES_BY_ORDERS_SQL = with_warehouse(_CATEGORY_FIGURES + """
+SELECT CAST(row_number() OVER (ORDER BY total_orders DESC, product_category) AS INTEGER)
+         AS rank_position, product_category, total_revenue, total_orders, avg_review,
+       avg_delivery
+FROM figures ORDER BY total_orders DESC, product_category LIMIT 10""")
+
+_BY_STATE = f"""
+, by_state AS (
+  SELECT seller_state, avg(delivery_days) AS avg_delivery, avg(delivery_delay_days) AS avg_delay,
+         count(*) FILTER (WHERE is_late) AS late_count, count(DISTINCT order_id) AS total_orders,
+         CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+  FROM star GROUP BY seller_state),
+states AS (
+  SELECT *, {half_even("CAST(late_count AS DOUBLE) / nullif(CAST(total_orders AS DOUBLE), 0) * 100")}
+            AS late_rate_pct
+  FROM by_state)"""
+
+DELIVERY_BY_STATE_SQL = with_warehouse(_BY_STATE + "\nSELECT * FROM states")
+
+DELIVERY_EXTREMES_SQL = with_warehouse(_BY_STATE + """
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY avg_delivery, seller_state) AS up,
+         row_number() OVER (ORDER BY avg_delivery DESC, seller_state DESC) AS down
+  FROM states)
+SELECT 'fastest' AS extreme, CAST(up AS INTEGER) AS position, seller_state, avg_delivery,
+       late_rate_pct FROM ranked WHERE up <= 5
+UNION ALL
+SELECT 'slowest', CAST(row_number() OVER (ORDER BY avg_delivery, seller_state) AS INTEGER),
+       seller_state, avg_delivery, late_rate_pct FROM ranked WHERE down <= 5""")
+
+REVIEW_DISTRIBUTION_SQL = with_warehouse(f"""
+, scores AS (SELECT review_score, count(*) AS item_count FROM star WHERE review_score > 0
+             GROUP BY review_score)
+SELECT review_score, item_count,
+       {half_even("CAST(item_count AS DOUBLE) / CAST(sum(item_count) OVER () AS DOUBLE) * 100")}
+         AS percentage
+FROM scores""")
+
+REVIEW_SUMMARY_SQL = with_warehouse(f"""
+SELECT count(*) AS reviewed_items,
+       CASE WHEN count(*) FILTER (WHERE review_score = 5) > 0 THEN
+         {half_even("CAST(count(*) FILTER (WHERE review_score = 5) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100")}
+       END AS five_star_pct,
+       avg(review_score) AS avg_score
+FROM star WHERE review_score > 0""")
+
+ORDERS_BY_WEEKDAY_SQL = with_warehouse("""
+SELECT CAST(list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
+                           'Sunday'], purchase_weekday) AS INTEGER) AS weekday_order,
+       purchase_weekday, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+FROM star GROUP BY purchase_weekday""")
+
+PEAK_HOURS_SQL = with_warehouse("""
+, hours AS (
+  SELECT CAST(hour(purchase_timestamp) AS INTEGER) AS purchase_hour,
+         count(DISTINCT order_id) AS total_orders,
+         CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+  FROM star GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_orders DESC, purchase_hour) AS INTEGER)
+         AS rank_position, purchase_hour, total_orders, total_revenue
+FROM hours ORDER BY total_orders DESC, purchase_hour LIMIT 5""")
+
+REVENUE_BY_PAYMENT_SQL = with_warehouse(f"""
+, types AS (
+  SELECT payment_type, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+         count(DISTINCT order_id) AS total_orders, avg(payment_installments) AS avg_installments
+  FROM star GROUP BY payment_type)
+SELECT *, {half_even("CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) * 100")}
+            AS revenue_share_pct
+FROM types""")
+
+_ORDER_COUNTS = """
+, counts AS (SELECT customer_id, count(DISTINCT order_id) AS order_count FROM star
+             GROUP BY customer_id)"""
+
+CUSTOMER_REPEAT_RATE_SQL = with_warehouse(_ORDER_COUNTS + """
+SELECT count(*) AS total_customers, count(*) FILTER (WHERE order_count = 1) AS one_time_customers,
+       count(*) FILTER (WHERE order_count > 1) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE order_count > 1) AS DOUBLE)
+         / nullif(CAST(count(*) AS DOUBLE), 0) * 100 AS repeat_rate_pct
+FROM counts""")
+
+TOP_REPEAT_CUSTOMERS_SQL = with_warehouse(_ORDER_COUNTS + """
+SELECT CAST(row_number() OVER (ORDER BY order_count DESC, customer_id) AS INTEGER)
+         AS rank_position, customer_id, order_count
+FROM counts ORDER BY order_count DESC, customer_id LIMIT 10""")
