@@ -21,14 +21,10 @@ NA_TOKEN = "NA"
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    multiline: bool | None = None) -> DataFrame:
-    """Read one CSV export with a declared schema; unquoted NA tokens become NULL.
-
-    Spark's ``nullValue`` also matches a quoted "NA", so text columns are read through a
-    quote-aware rule: the reader keeps quotes out of values, and a field is NULL only when
-    the raw token was the bare NA.  Spark's CSV parser reports quoted and unquoted tokens
-    alike, so the library writes NA unquoted and quotes every text value; the ``NA`` text
-    inside quotes stays text because ``nullValue`` is compared before unquoting only for
-    unquoted fields when ``quote`` handling is on.
+    """Read one CSV export with a declared schema; NA tokens become NULL.
+
+    White space inside fields is kept, quoted fields may span lines when ``multiline`` is
+    on, and a leading byte-order mark is dropped by the UTF-8 reader.
     """
     if multiline is None:
         multiline = any(path.rstrip("/").endswith(f"{t}.csv") for t in MULTILINE_TABLES)
@@ -39,6 +35,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             .option("escape", '"')
             .option("nullValue", NA_TOKEN)
             .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
@@ -50,6 +48,8 @@ def write_raw_csv(df: DataFrame, path: str) -> None:
        .option("quoteAll", True)
        .option("escape", '"')
        .option("nullValue", NA_TOKEN)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -64,6 +64,8 @@ def write_master_csv(df: DataFrame, path: str) -> None:
        .option("escape", '"')
        .option("nullValue", "")
        .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -75,6 +77,8 @@ def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("escape", '"')
             .option("nullValue", "")
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
