@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import category_label_sql, clean_location_sql, half_even_sql
-from shopstar.operators import exact_medians, keep_first, prefix_bucket
+from shopstar.operators import exact_medians, keep_first
 from shopstar.operators.storage import with_surrogate_keys
 from shopstar.sources.raw import RawTables
 
@@ -117,9 +117,13 @@ def product_rows(raw: RawTables) -> DataFrame:
 
 def keyed(rows: DataFrame, key_column: str, natural_id: str, columns: list[str],
           start_after: int = 0) -> DataFrame:
-    """Number rows into surrogate keys in natural-id order (prefix buckets, no global sort)."""
-    return with_surrogate_keys(rows, key_column, [natural_id], start_after=start_after,
-                               bucket=prefix_bucket(natural_id)).select(*columns)
+    """Number rows into surrogate keys in natural-id order.
+
+    The numbering range-partitions the ids (sampled boundaries, frozen by a checkpoint), so
+    ids sharing long prefixes cannot pile up in one task.
+    """
+    return with_surrogate_keys(rows, key_column, [natural_id],
+                               start_after=start_after).select(*columns)
 
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.operators import prefix_bucket
 from shopstar.operators.storage import with_surrogate_keys
 
 FACT_COLUMNS = [
@@ -93,7 +92,7 @@ def fact_rows(master: DataFrame, customers: DataFrame, products: DataFrame,
 def with_item_keys(rows: DataFrame, start_after: int = 0) -> DataFrame:
     """Number fact rows into ``order_item_key`` in (order_id, order_item_id) order."""
     return with_surrogate_keys(rows, "order_item_key", ["order_id", "order_item_id"],
-                               start_after=start_after, bucket=prefix_bucket("order_id"))
+                               start_after=start_after)
 
 
 def key_lookup_loss(master: DataFrame, customers: DataFrame, products: DataFrame,

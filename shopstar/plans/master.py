@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -81,13 +82,16 @@ def joined_orders(raw: RawTables) -> DataFrame:
     payments = largest_payment_per_order(raw.payments).select(
         "order_id", "payment_type", "payment_installments", "payment_value")
 
-    joined = (orders.join(customers, "customer_id")
-                    .join(items, "order_id")
-                    .join(products, "product_id")
-                    .join(sellers, "seller_id")
-                    .join(translation, "product_category_name", "left")
-                    .join(reviews, "order_id", "left")
-                    .join(payments, "order_id", "left"))
+    # Items, orders, reviews and payments all join on order_id, so their sort-merge joins
+    # share one hash partitioning; only then is the result re-keyed for customers.  Products,
+    # sellers and the translation are joined last (AQE broadcasts them when they are small).
+    joined = (items.join(orders, "order_id")
+                   .join(reviews, "order_id", "left")
+                   .join(payments, "order_id", "left")
+                   .join(customers, "customer_id")
+                   .join(products, "product_id")
+                   .join(sellers, "seller_id")
+                   .join(F.broadcast(translation), "product_category_name", "left"))
     delay = elapsed_days_sql("delivered_timestamp", "estimated_timestamp")
     return joined.selectExpr(
         "*",
@@ -106,13 +110,14 @@ def joined_orders(raw: RawTables) -> DataFrame:
 def build_master(raw: RawTables, delivered_status: str = "delivered") -> MasterBuild:
     """Build the master table; see the module docstring for the steps."""
     filter_counts, null_counts, output_counts = Observation(), Observation(), Observation()
-    base = joined_orders(raw)
     is_delivered = F.col("order_status") == delivered_status
-    medians = exact_medians(base.where(is_delivered), MEDIAN_FILLED)
-    joined = base.observe(
+    joined = joined_orders(raw).observe(
         filter_counts, F.count(F.lit(1)).alias("rows_before_filter"),
         F.count_if(is_delivered).alias("rows_after_filter"))
-    delivered = joined.where(is_delivered)
+    # The delivered rows feed both the medians and the master: computed once, kept in
+    # memory and spilled to disk as needed (lost blocks are recomputed from lineage).
+    delivered = joined.where(is_delivered).persist(StorageLevel.MEMORY_AND_DISK)
+    medians = exact_medians(delivered, MEDIAN_FILLED)
 
     missing = {c: c for c in FILLED}
     missing["product_category"] = "product_category_name_english"

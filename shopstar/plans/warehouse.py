@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.operators import prefix_bucket
 from shopstar.operators.storage import insert_if_absent, overwrite_table, read_stored, table_path
 from shopstar.plans import audits, dimensions as dims, gold
 from shopstar.plans.fact import FACT_COLUMNS, fact_rows
@@ -59,8 +58,7 @@ def load_dimensions(spark: SparkSession, raw: RawTables, warehouse_dir: str) ->
             ("dim_sellers", dims.seller_rows(raw), "seller_id", "seller_key",
              dims.DIM_SELLER_COLUMNS)]:
         inserted[table] = insert_if_absent(spark, rows, warehouse_dir, table, [natural],
-                                           key_column=key, key_order=[natural],
-                                           key_bucket=prefix_bucket(natural), columns=columns)
+                                           key_column=key, key_order=[natural], columns=columns)
     return inserted
 
 
@@ -71,8 +69,7 @@ def load_fact(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> int:
                      stored["dim_sellers"], stored["dim_date"])
     return insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
                             ["order_id", "order_item_id"], key_column="order_item_key",
-                            key_order=["order_id", "order_item_id"],
-                            key_bucket=prefix_bucket("order_id"), columns=FACT_COLUMNS)
+                            key_order=["order_id", "order_item_id"], columns=FACT_COLUMNS)
 
 
 def table_counts(spark: SparkSession, warehouse_dir: str,
