@@ -98,8 +98,7 @@ def product_rows(raw: RawTables) -> DataFrame:
     first = _first_in_table_order(src, "product_id")
     lookup = raw.categories.groupBy("product_category_name").agg(
         F.min("product_category_name_english").alias("product_category_name_english"))
-    # The lookup is a fixed list of category names, not growing with the data.
-    named = first.join(F.broadcast(lookup), "product_category_name", "left")
+    named = first.join(lookup, "product_category_name", "left")
     category = "coalesce(product_category_name_english, product_category_name, 'unknown')"
     shaped = named.selectExpr(
         "product_id", f"{category_label_sql(category)} AS product_category",

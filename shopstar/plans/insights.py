@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions import ratio_sql
+from shopstar.functions import half_even_sql, instant_sql, ratio_sql
 from shopstar.operators import number_rows
+from shopstar.plans import cleaning
 from shopstar.plans.star import star_view
-from shopstar.plans.warehouse_sql import with_warehouse
+from shopstar.plans.warehouse_sql import half_even, instant, with_warehouse
 from shopstar.sources.raw import RawTables
 
 REVENUE = "sum(total_revenue)"
@@ -99,9 +100,8 @@ def category_translation_coverage_from(raw: RawTables) -> DataFrame:
     """Raw product categories without an English translation (exact text), with the
     products and distinct order items they affect; NULL categories form one more row."""
     products = raw.products.select("product_id", "product_category_name").distinct()
-    # The lookup is a fixed list of category names.
     lookup = raw.categories.select("product_category_name").distinct()
-    untranslated = products.join(F.broadcast(lookup), "product_category_name", "left_anti")
+    untranslated = products.join(lookup, "product_category_name", "left_anti")
     per_category = untranslated.groupBy("product_category_name").agg(
         F.count_distinct("product_id").alias("products"))
     items = (raw.items.select("order_id", "order_item_id", "product_id")
@@ -123,6 +123,43 @@ def order_status_funnel_from(raw: RawTables, delivered_status: str = "delivered"
         f"coalesce(order_status = '{delivered_status}', false) AS kept")
 
 
+def seller_handover_sla_from(raw: RawTables) -> DataFrame:
+    """Per seller and month of the hand-over deadline: de-duplicated items whose order was
+    handed to the carrier, how many were handed over after the seller's deadline, and that
+    share.  Items whose deadline or carrier time does not parse are left out."""
+    items = cleaning.dedup_order_items(raw.items).selectExpr(
+        "order_id", "seller_id", f"{instant_sql('shipping_limit_date')} AS deadline")
+    orders = cleaning.parse_order_timestamps(raw.orders).selectExpr(
+        "order_id", "order_delivered_carrier_date AS handed_over")
+    joined = items.join(orders, "order_id").where("deadline IS NOT NULL AND handed_over IS NOT NULL")
+    per = joined.groupBy("seller_id", F.year("deadline").alias("deadline_year"),
+                         F.month("deadline").alias("deadline_month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("handed_over") > F.col("deadline")).alias("late_handover_items"))
+    return per.selectExpr("*", f"{ratio_sql('late_handover_items', 'items')} * 100"
+                               " AS late_handover_pct")
+
+
+def payment_installment_mix_from(star: DataFrame) -> DataFrame:
+    """Orders, items and revenue per payment type and instalment count (the order's largest
+    payment), with mean order value rounded half-even."""
+    per = star.groupBy("payment_type", "payment_installments").agg(
+        F.expr(ORDERS).alias("orders"), F.count(F.lit(1)).alias("items"),
+        F.expr(REVENUE).alias("revenue"))
+    return per.selectExpr("*", f"{half_even_sql(ratio_sql('revenue', 'orders'))}"
+                               " AS avg_order_value")
+
+
+def seller_handover_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller and month: items handed to the carrier after the seller's deadline."""
+    return seller_handover_sla_from(RawTables(spark, raw_dir))
+
+
+def payment_installment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, items, revenue and order value per payment type and instalment count."""
+    return payment_installment_mix_from(star_view(spark, raw_dir))
+
+
 def seller_monthly_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller and month: revenue, orders, late items, rank and growth."""
     return seller_monthly_scorecard_from(star_view(spark, raw_dir))
@@ -227,3 +264,30 @@ SELECT order_status, count(DISTINCT order_id) AS orders,
          / CAST((SELECT count(DISTINCT order_id) FROM shop_orders) AS DOUBLE) * 100 AS share_pct,
        coalesce(order_status = 'delivered', false) AS kept
 FROM shop_orders GROUP BY order_status"""
+
+SELLER_HANDOVER_SLA_SQL = f"""
+WITH i AS (
+  SELECT order_id, seller_id, {instant('shipping_limit_date')} AS deadline FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id
+                                 ORDER BY product_id NULLS LAST, seller_id NULLS LAST,
+                                          price NULLS LAST, freight_value NULLS LAST,
+                                          shipping_limit_date NULLS LAST) AS rn
+    FROM order_lines) WHERE rn = 1),
+o AS (SELECT DISTINCT order_id, {instant('order_delivered_carrier_date')} AS handed_over
+      FROM shop_orders),
+j AS (SELECT * FROM i JOIN o USING (order_id)
+      WHERE deadline IS NOT NULL AND handed_over IS NOT NULL)
+SELECT seller_id, CAST(year(deadline) AS INTEGER) AS deadline_year,
+       CAST(month(deadline) AS INTEGER) AS deadline_month, count(*) AS items,
+       count(*) FILTER (WHERE handed_over > deadline) AS late_handover_items,
+       CAST(count(*) FILTER (WHERE handed_over > deadline) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) * 100 AS late_handover_pct
+FROM j GROUP BY ALL"""
+
+PAYMENT_INSTALLMENT_MIX_SQL = with_warehouse(f"""
+, p AS (SELECT payment_type, payment_installments, count(DISTINCT order_id) AS orders,
+               count(*) AS items, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS revenue
+        FROM star GROUP BY ALL)
+SELECT *, {half_even('CAST(revenue AS DOUBLE) / nullif(CAST(orders AS DOUBLE), 0)')}
+            AS avg_order_value
+FROM p""")

@@ -84,14 +84,15 @@ def joined_orders(raw: RawTables) -> DataFrame:
 
     # Items, orders, reviews and payments all join on order_id, so their sort-merge joins
     # share one hash partitioning; only then is the result re-keyed for customers.  Products,
-    # sellers and the translation are joined last (AQE broadcasts them when they are small).
+    # sellers and the translation are joined last; AQE broadcasts them when their measured
+    # size is under the broadcast threshold.
     joined = (items.join(orders, "order_id")
                    .join(reviews, "order_id", "left")
                    .join(payments, "order_id", "left")
                    .join(customers, "customer_id")
                    .join(products, "product_id")
                    .join(sellers, "seller_id")
-                   .join(F.broadcast(translation), "product_category_name", "left"))
+                   .join(translation, "product_category_name", "left"))
     delay = elapsed_days_sql("delivered_timestamp", "estimated_timestamp")
     return joined.selectExpr(
         "*",
