@@ -126,21 +126,24 @@ def keyed(rows: DataFrame, key_column: str, natural_id: str, columns: list[str],
 
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The customer dimension built fresh from the raw customers."""
-    return keyed(customer_rows(RawTables(spark, raw_dir)), "customer_key", "customer_id",
-                 DIM_CUSTOMER_COLUMNS)
+    """The customer dimension of the warehouse built from the raw customers."""
+    from shopstar.plans.star import warehouse_for
+
+    return warehouse_for(spark, raw_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The product dimension built fresh from the raw products and category lookup."""
-    return keyed(product_rows(RawTables(spark, raw_dir)), "product_key", "product_id",
-                 DIM_PRODUCT_COLUMNS)
+    """The product dimension of the warehouse built from the raw products and lookup."""
+    from shopstar.plans.star import warehouse_for
+
+    return warehouse_for(spark, raw_dir).dim_products
 
 
 def dim_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The seller dimension built fresh from the raw sellers."""
-    return keyed(seller_rows(RawTables(spark, raw_dir)), "seller_key", "seller_id",
-                 DIM_SELLER_COLUMNS)
+    """The seller dimension of the warehouse built from the raw sellers."""
+    from shopstar.plans.star import warehouse_for
+
+    return warehouse_for(spark, raw_dir).dim_sellers
 
 
 def dim_date(spark: SparkSession, raw_dir: str | None = None) -> DataFrame:

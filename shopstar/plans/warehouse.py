@@ -117,9 +117,25 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) ->
         REFRESH_SCHEMA)
 
 
+#: Warehouse folders refreshed in this process, per Spark application and raw folder.
+_REFRESHED: dict[tuple[str, str], str] = {}
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh a warehouse (a new folder under the checkpoint root unless one is given)."""
-    return refresh_warehouse(spark, raw_dir, warehouse_dir or scratch_folder(spark, "warehouse"))
+    """Refresh a warehouse from ``raw_dir``.
+
+    Without ``warehouse_dir`` the first call for a raw folder fills a new folder under the
+    checkpoint root, which later jobs of the same application (such as
+    :func:`table_row_counts`) read; further calls refresh a new folder each.
+    """
+    if warehouse_dir is None:
+        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+        warehouse_dir = scratch_folder(spark, "warehouse")
+        if key not in _REFRESHED:
+            result = refresh_warehouse(spark, raw_dir, warehouse_dir)
+            _REFRESHED[key] = warehouse_dir
+            return result
+    return refresh_warehouse(spark, raw_dir, warehouse_dir)
 
 
 def gold_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,10 +146,14 @@ def gold_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
 
 
 def table_row_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rows and columns of every warehouse and gold table after a refresh from ``raw_dir``."""
-    target = warehouse_dir or scratch_folder(spark, "warehouse")
-    refresh_warehouse(spark, raw_dir, target)
-    return table_counts(spark, target)
+    """Rows and columns of every warehouse and gold table after a refresh from ``raw_dir``
+    (the warehouse this application already refreshed from it, else a new refresh)."""
+    if warehouse_dir is None:
+        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+        if key not in _REFRESHED:
+            warehouse_refresh(spark, raw_dir)
+        warehouse_dir = _REFRESHED[key]
+    return table_counts(spark, warehouse_dir)
 
 
 #: Master columns returned after the CSV round trip.
