@@ -69,13 +69,18 @@ def write_master_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+#: Null token for reading exports back: a character that never occurs in the text, so that
+#: only an unquoted empty field is NULL and a quoted "" stays an empty text.
+NO_NULL_TOKEN = "\u0000"
+
+
 def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_master_csv` back with its schema."""
     return (spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
-            .option("nullValue", "")
+            .option("nullValue", NO_NULL_TOKEN)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
