@@ -47,10 +47,16 @@ class MasterBuild:
 
     table: DataFrame
     medians: dict[str, float | None]
+    delivered: DataFrame | None = None
     filter_counts: Observation = field(default_factory=Observation)
     null_counts: Observation = field(default_factory=Observation)
     output_counts: Observation = field(default_factory=Observation)
 
+    def release(self) -> None:
+        """Drop the cached delivered rows once the master has been written or cached."""
+        if self.delivered is not None:
+            self.delivered.unpersist()
+
     def report(self) -> dict[str, int]:
         """Rows before/after the delivered filter, NULLs filled per column, dedup losses."""
         counts = dict(self.filter_counts.get)
@@ -152,7 +158,7 @@ def build_master(raw: RawTables, delivered_status: str = "delivered") -> MasterB
              *asc_nulls_last("customer_city"), *asc_nulls_last("customer_state")]
     master = keep_first(filled, ["order_id", "order_item_id"], order)
     master = master.observe(output_counts, F.count(F.lit(1)).alias("rows"))
-    return MasterBuild(master, medians, filter_counts, null_counts, output_counts)
+    return MasterBuild(master, medians, delivered, filter_counts, null_counts, output_counts)
 
 
 def master_orders(spark, raw_dir: str) -> DataFrame:

@@ -65,11 +65,14 @@ def load_dimensions(spark: SparkSession, raw: RawTables, warehouse_dir: str) ->
 def load_fact(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> int:
     """Insert-only load of the fact: master rows resolved against the stored dimensions."""
     stored = {t: read_stored(spark, warehouse_dir, t) for t in WAREHOUSE_TABLES[:4]}
-    rows = fact_rows(build_master(raw).table, stored["dim_customers"], stored["dim_products"],
+    master = build_master(raw)
+    rows = fact_rows(master.table, stored["dim_customers"], stored["dim_products"],
                      stored["dim_sellers"], stored["dim_date"])
-    return insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
-                            ["order_id", "order_item_id"], key_column="order_item_key",
-                            key_order=["order_id", "order_item_id"], columns=FACT_COLUMNS)
+    inserted = insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
+                                ["order_id", "order_item_id"], key_column="order_item_key",
+                                key_order=["order_id", "order_item_id"], columns=FACT_COLUMNS)
+    master.release()
+    return inserted
 
 
 def table_counts(spark: SparkSession, warehouse_dir: str,

@@ -145,3 +145,16 @@ def test_title_case_matches_python(spark):
     assert got == [s.title() if s != "ß" else "SS" for s in samples]
     trimmed = [r[0] for r in df.select(strip_unicode("s")).collect()]
     assert trimmed == [s.strip() for s in samples]
+
+
+def test_title_case_and_trim_on_random_text(spark):
+    import random
+    rnd = random.Random(11)
+    # Letters with and without accents, digits, punctuation and several kinds of space.
+    alphabet = ("abcxyzABCXYZáéíóúâêôãõçÁÉÍÓÚÂÊÔÃÕÇüÜñÑ0123456789 '-_./,()"
+                "\t  　")
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(title_case("t").alias("title"), strip_unicode("t").alias("trim")).collect()
+    assert [r.title for r in got] == [t.title() for t in texts]
+    assert [r.trim for r in got] == [t.strip() for t in texts]
