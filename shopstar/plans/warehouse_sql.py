@@ -104,20 +104,20 @@ filled AS (
          CAST(d.payment_installments AS INTEGER) AS payment_installments,
          CAST(d.payment_value AS DECIMAL(18,2)) AS payment_value,
          coalesce(CAST(d.review_score AS DOUBLE), 0.0) AS review_score,
-         coalesce(d.delivery_days, m.m_days) AS delivery_days,
+         coalesce(d.delivery_days, (SELECT m_days FROM master_medians)) AS delivery_days,
          coalesce(d.delay_days, 0.0) AS delivery_delay_days,
          CASE WHEN d.delay_days >= 1 THEN 1 ELSE 0 END AS is_late,
-         coalesce(CAST(d.product_weight_g AS DOUBLE), m.m_weight) AS product_weight_g,
-         coalesce(CAST(d.product_length_cm AS DOUBLE), m.m_length) AS product_length_cm,
-         coalesce(CAST(d.product_height_cm AS DOUBLE), m.m_height) AS product_height_cm,
-         coalesce(CAST(d.product_width_cm AS DOUBLE), m.m_width) AS product_width_cm,
-         coalesce(CAST(d.product_volume_cm3 AS DOUBLE), m.m_volume) AS product_volume_cm3,
+         coalesce(CAST(d.product_weight_g AS DOUBLE), (SELECT m_weight FROM master_medians)) AS product_weight_g,
+         coalesce(CAST(d.product_length_cm AS DOUBLE), (SELECT m_length FROM master_medians)) AS product_length_cm,
+         coalesce(CAST(d.product_height_cm AS DOUBLE), (SELECT m_height FROM master_medians)) AS product_height_cm,
+         coalesce(CAST(d.product_width_cm AS DOUBLE), (SELECT m_width FROM master_medians)) AS product_width_cm,
+         coalesce(CAST(d.product_volume_cm3 AS DOUBLE), (SELECT m_volume FROM master_medians)) AS product_volume_cm3,
          CAST(year(d.purchase_timestamp) AS INTEGER) AS purchase_year,
          CAST(month(d.purchase_timestamp) AS INTEGER) AS purchase_month,
          CAST(quarter(d.purchase_timestamp) AS INTEGER) AS purchase_quarter,
          dayname(d.purchase_timestamp) AS purchase_weekday,
          CAST(d.purchase_timestamp AS DATE) AS purchase_date
-  FROM delivered d CROSS JOIN master_medians m),
+  FROM delivered d),
 master AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -179,12 +179,12 @@ product_medians AS (
 dim_products AS (
   SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key, product_id,
          product_category,
-         coalesce(product_weight_g, m_weight) AS product_weight_g,
-         coalesce(product_length_cm, m_length) AS product_length_cm,
-         coalesce(product_height_cm, m_height) AS product_height_cm,
-         coalesce(product_width_cm, m_width) AS product_width_cm,
-         coalesce(product_volume_cm3, m_volume) AS product_volume_cm3
-  FROM products_shaped CROSS JOIN product_medians),
+         coalesce(product_weight_g, (SELECT m_weight FROM product_medians)) AS product_weight_g,
+         coalesce(product_length_cm, (SELECT m_length FROM product_medians)) AS product_length_cm,
+         coalesce(product_height_cm, (SELECT m_height FROM product_medians)) AS product_height_cm,
+         coalesce(product_width_cm, (SELECT m_width FROM product_medians)) AS product_width_cm,
+         coalesce(product_volume_cm3, (SELECT m_volume FROM product_medians)) AS product_volume_cm3
+  FROM products_shaped),
 fact_base AS (
   SELECT m.order_id, m.order_item_id, c.customer_key, p.product_key, s.seller_key,
          d.date_key, m.order_status, m.payment_type,
