@@ -28,6 +28,27 @@ def prefix_bucket(col: str, length: int = 3) -> str:
     return f"substring(coalesce({col}, ''), 1, {length})"
 
 
+def balanced_prefix_bucket(ids: DataFrame, column: str, length: int = 4,
+                           max_share: float = 0.02, max_buckets: int = 1 << 17) -> str | None:
+    """An order-preserving prefix bucket for ``column`` when its values spread evenly.
+
+    One aggregation over the id column of ``ids`` (a source whose ids include every id to be
+    numbered) decides: no prefix may hold more than ``max_share`` of the rows, and there may
+    be at most ``max_buckets`` prefixes, since the per-bucket offsets are broadcast.  When
+    the ids are skewed (shared prefixes) it returns ``None`` and callers fall back to
+    range partitioning, which splits any distribution.
+    """
+    bucket = prefix_bucket(column, length)
+    stats = (ids.select(F.expr(bucket).alias("_p")).groupBy("_p").count()
+                .agg(F.max("count").alias("top"), F.sum("count").alias("n"),
+                     F.count(F.lit(1)).alias("buckets")).first())
+    if not stats["n"]:
+        return bucket
+    if stats["buckets"] <= max_buckets and stats["top"] <= max_share * stats["n"]:
+        return bucket
+    return None
+
+
 def log_bucket(col: str, steps_per_doubling: int = 16) -> str:
     """Order-preserving bucket of a number on a signed log scale.
 

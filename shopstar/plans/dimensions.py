@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import category_label_sql, clean_location_sql, half_even_sql
-from shopstar.operators import exact_medians, keep_first
+from shopstar.operators import balanced_prefix_bucket, exact_medians, keep_first
 from shopstar.operators.storage import with_surrogate_keys
 from shopstar.sources.raw import RawTables
 
@@ -115,14 +115,17 @@ def product_rows(raw: RawTables) -> DataFrame:
 
 
 def keyed(rows: DataFrame, key_column: str, natural_id: str, columns: list[str],
-          start_after: int = 0) -> DataFrame:
+          start_after: int = 0, ids: DataFrame | None = None) -> DataFrame:
     """Number rows into surrogate keys in natural-id order.
 
-    The numbering range-partitions the ids (sampled boundaries, frozen by a checkpoint), so
-    ids sharing long prefixes cannot pile up in one task.
+    When the ids of ``ids`` (the raw table the rows come from) spread evenly over their
+    first characters, rows are numbered within prefix buckets with no extra pass; otherwise
+    the ids are range partitioned (sampled boundaries frozen by a checkpoint), so ids
+    sharing long prefixes cannot pile up in one task.
     """
-    return with_surrogate_keys(rows, key_column, [natural_id],
-                               start_after=start_after).select(*columns)
+    bucket = balanced_prefix_bucket(ids, natural_id) if ids is not None else None
+    return with_surrogate_keys(rows, key_column, [natural_id], start_after=start_after,
+                               bucket=bucket).select(*columns)
 
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstar.operators import balanced_prefix_bucket
 from shopstar.operators.storage import with_surrogate_keys
 
 FACT_COLUMNS = [
@@ -89,10 +90,16 @@ def fact_rows(master: DataFrame, customers: DataFrame, products: DataFrame,
     return resolved.select(*[c for c in FACT_COLUMNS if c != "order_item_key"])
 
 
-def with_item_keys(rows: DataFrame, start_after: int = 0) -> DataFrame:
-    """Number fact rows into ``order_item_key`` in (order_id, order_item_id) order."""
+def with_item_keys(rows: DataFrame, start_after: int = 0,
+                   item_ids: DataFrame | None = None) -> DataFrame:
+    """Number fact rows into ``order_item_key`` in (order_id, order_item_id) order.
+
+    ``item_ids`` (the raw items) lets the numbering use order-id prefix buckets when order
+    ids spread evenly, which avoids materialising the fact rows for a range partitioning.
+    """
+    bucket = balanced_prefix_bucket(item_ids, "order_id") if item_ids is not None else None
     return with_surrogate_keys(rows, "order_item_key", ["order_id", "order_item_id"],
-                               start_after=start_after)
+                               start_after=start_after, bucket=bucket)
 
 
 def key_lookup_loss(master: DataFrame, customers: DataFrame, products: DataFrame,

@@ -42,15 +42,15 @@ class Warehouse:
         raw = RawTables(spark, raw_dir)
         dim_date = dims.date_dimension(spark)
         customers = dims.keyed(dims.customer_rows(raw), "customer_key", "customer_id",
-                               dims.DIM_CUSTOMER_COLUMNS)
+                               dims.DIM_CUSTOMER_COLUMNS, ids=raw.customers)
         products = dims.keyed(dims.product_rows(raw), "product_key", "product_id",
-                              dims.DIM_PRODUCT_COLUMNS)
+                              dims.DIM_PRODUCT_COLUMNS, ids=raw.products)
         sellers = dims.keyed(dims.seller_rows(raw), "seller_key", "seller_id",
-                             dims.DIM_SELLER_COLUMNS)
+                             dims.DIM_SELLER_COLUMNS, ids=raw.sellers)
         master = build_master(raw).table
         # One join tree serves both the fact and the star view of a fresh build.
         resolved = resolve_keys(master, customers, products, sellers, dim_date, carry=True)
-        numbered = with_item_keys(fact_measures(resolved))
+        numbered = with_item_keys(fact_measures(resolved), item_ids=raw.items)
         return cls(dim_date, customers, products, sellers, numbered.select(*FACT_COLUMNS),
                    master, numbered.select(*STAR_COLUMNS))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstar.operators import balanced_prefix_bucket
 from shopstar.operators.storage import insert_if_absent, overwrite_table, read_stored, table_path
 from shopstar.plans import audits, dimensions as dims, gold
 from shopstar.plans.fact import FACT_COLUMNS, fact_rows
@@ -50,15 +51,17 @@ def load_dimensions(spark: SparkSession, raw: RawTables, warehouse_dir: str) ->
     """Insert-only load of the four dimensions; returns rows inserted per table."""
     inserted = {"dim_date": insert_if_absent(spark, dims.date_dimension(spark), warehouse_dir,
                                              "dim_date", ["date_key"])}
-    for table, rows, natural, key, columns in [
-            ("dim_customers", dims.customer_rows(raw), "customer_id", "customer_key",
-             dims.DIM_CUSTOMER_COLUMNS),
-            ("dim_products", dims.product_rows(raw), "product_id", "product_key",
+    for table, rows, source, natural, key, columns in [
+            ("dim_customers", dims.customer_rows(raw), raw.customers, "customer_id",
+             "customer_key", dims.DIM_CUSTOMER_COLUMNS),
+            ("dim_products", dims.product_rows(raw), raw.products, "product_id", "product_key",
              dims.DIM_PRODUCT_COLUMNS),
-            ("dim_sellers", dims.seller_rows(raw), "seller_id", "seller_key",
+            ("dim_sellers", dims.seller_rows(raw), raw.sellers, "seller_id", "seller_key",
              dims.DIM_SELLER_COLUMNS)]:
         inserted[table] = insert_if_absent(spark, rows, warehouse_dir, table, [natural],
-                                           key_column=key, key_order=[natural], columns=columns)
+                                           key_column=key, key_order=[natural],
+                                           key_bucket=balanced_prefix_bucket(source, natural),
+                                           columns=columns)
     return inserted
 
 
@@ -70,7 +73,9 @@ def load_fact(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> int:
                      stored["dim_sellers"], stored["dim_date"])
     inserted = insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
                                 ["order_id", "order_item_id"], key_column="order_item_key",
-                                key_order=["order_id", "order_item_id"], columns=FACT_COLUMNS)
+                                key_order=["order_id", "order_item_id"],
+                            key_bucket=balanced_prefix_bucket(raw.items, "order_id"),
+                            columns=FACT_COLUMNS)
     master.release()
     return inserted
 

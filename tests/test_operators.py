@@ -5,8 +5,9 @@ import random
 import pandas as pd
 import pytest
 
-from shopstar.operators import (keep_first, log_bucket, ntile_bucket_sql, number_rows,
-                                prefix_bucket, quantile_bucket_sql)
+from shopstar.operators import (balanced_prefix_bucket, keep_first, log_bucket,
+                                ntile_bucket_sql, number_rows, prefix_bucket,
+                                quantile_bucket_sql)
 
 
 def _rows(n, seed):
@@ -79,3 +80,14 @@ def test_keep_first_prefers_order_and_survives_hot_keys(spark):
     got = {r.k: (r.i, r.price) for r in keep_first(
         df, ["k"], ["price IS NULL", "price", "i"]).collect()}
     assert got == {"k": (0, 0.0), "other": (1, 2.0)}
+
+
+def test_prefix_buckets_only_for_evenly_spread_ids(spark):
+    rnd = random.Random(5)
+    even = spark.createDataFrame([(f"{rnd.getrandbits(64):016x}",) for _ in range(4000)], "id string")
+    assert balanced_prefix_bucket(even, "id") is not None
+    # Made-up ids sharing a long prefix, as some source systems issue them.
+    skewed = spark.createDataFrame([(f"CUST{i:08d}",) for i in range(4000)], "id string")
+    assert balanced_prefix_bucket(skewed, "id") is None
+    numbered = number_rows(skewed, ["id"], bucket=balanced_prefix_bucket(skewed, "id"), ranges=4)
+    assert [r.position for r in numbered.orderBy("id").collect()] == list(range(1, 4001))
