@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions import half_even_sql, instant_sql, ratio_sql
+from shopstar.functions import epoch_seconds_sql, half_even_sql, instant_sql, ratio_sql
 from shopstar.operators import number_rows
 from shopstar.plans import cleaning
 from shopstar.plans.star import star_view
@@ -150,6 +150,30 @@ def payment_installment_mix_from(star: DataFrame) -> DataFrame:
                                " AS avg_order_value")
 
 
+def review_response_time_from(raw: RawTables) -> DataFrame:
+    """Per review score and month of the review request: reviews answered, mean and longest
+    hours from request to answer.  Reviews are de-duplicated on (order, review id); texts that
+    do not parse are left out."""
+    reviews = raw.reviews.select("order_id", "review_id", "review_score", "review_creation_date",
+                                 "review_answer_timestamp").dropDuplicates(["order_id", "review_id"])
+    timed = reviews.selectExpr(
+        "review_score", f"{instant_sql('review_creation_date')} AS requested",
+        f"{instant_sql('review_answer_timestamp')} AS answered")
+    # Whole seconds are summed exactly; hours are taken at the end.
+    seconds = f"({epoch_seconds_sql('answered')} - {epoch_seconds_sql('requested')})"
+    return (timed.where("requested IS NOT NULL AND answered IS NOT NULL")
+                 .groupBy("review_score", F.year("requested").alias("request_year"),
+                          F.month("requested").alias("request_month"))
+                 .agg(F.count(F.lit(1)).alias("reviews"),
+                      F.expr(f"avg({seconds}) / CAST(3600 AS DOUBLE)").alias("avg_response_hours"),
+                      F.expr(f"CAST(max({seconds}) AS DOUBLE) / 3600").alias("max_response_hours")))
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hours from review request to answer per score and month."""
+    return review_response_time_from(RawTables(spark, raw_dir))
+
+
 def seller_handover_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller and month: items handed to the carrier after the seller's deadline."""
     return seller_handover_sla_from(RawTables(spark, raw_dir))
@@ -291,3 +315,14 @@ PAYMENT_INSTALLMENT_MIX_SQL = with_warehouse(f"""
 SELECT *, {half_even('CAST(revenue AS DOUBLE) / nullif(CAST(orders AS DOUBLE), 0)')}
             AS avg_order_value
 FROM p""")
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (order_id, review_id) review_score,
+                  {instant('review_creation_date')} AS requested,
+                  {instant('review_answer_timestamp')} AS answered
+           FROM order_reviews)
+SELECT review_score, CAST(year(requested) AS INTEGER) AS request_year,
+       CAST(month(requested) AS INTEGER) AS request_month, count(*) AS reviews,
+       avg(CAST(epoch(answered) - epoch(requested) AS BIGINT)) / 3600.0 AS avg_response_hours,
+       max(CAST(epoch(answered) - epoch(requested) AS BIGINT)) / 3600.0 AS max_response_hours
+FROM r WHERE requested IS NOT NULL AND answered IS NOT NULL GROUP BY ALL"""

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from shopstar.functions import (elapsed_days, half_even_sql, parse_instant, ratio_half_up,
                                 title_case)
