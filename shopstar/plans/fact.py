@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shopstar.operators import balanced_prefix_bucket
@@ -40,7 +40,8 @@ CARRIED = {
 
 
 def resolve_keys(master: DataFrame, customers: DataFrame, products: DataFrame,
-                 sellers: DataFrame, dates: DataFrame, carry: bool = False) -> DataFrame:
+                 sellers: DataFrame, dates: DataFrame, carry: bool = False,
+                 stage_counts: Observation | None = None) -> DataFrame:
     """Master rows with the four dimension keys; rows missing any key are left out.
 
     Joins are inner: a row with an unknown id, an unparsed purchase time or a purchase date
@@ -65,6 +66,8 @@ def resolve_keys(master: DataFrame, customers: DataFrame, products: DataFrame,
                    _lookups(master, customers, products, sellers, dates)]
     else:
         lookups = _lookups(master, customers, products, sellers, dates)
+    if stage_counts is not None:
+        return _resolve_counted(master, lookups, stage_counts)
     resolved = master
     for stage, dim, on in lookups:
         dim = F.broadcast(dim) if stage == "date" else dim
@@ -72,6 +75,22 @@ def resolve_keys(master: DataFrame, customers: DataFrame, products: DataFrame,
     return resolved
 
 
+def _resolve_counted(master: DataFrame, lookups, stage_counts: Observation) -> DataFrame:
+    """The same lookups as left joins, counting rows still matched after each stage in the
+    pass that builds the fact (``stage_counts`` gets master, customer, product, seller and
+    date counts), then keeping the rows that matched all four."""
+    resolved = master
+    alive = "true"
+    counts = [F.count(F.lit(1)).alias("master")]
+    for stage, dim, on in lookups:
+        key = [c for c in dim.columns if c.endswith("_key")][0]
+        dim = F.broadcast(dim) if stage == "date" else dim
+        resolved = resolved.join(dim, on, "left")
+        alive = f"{alive} AND {key} IS NOT NULL"
+        counts.append(F.expr(f"count_if({alive})").alias(stage))
+    return resolved.observe(stage_counts, *counts).where(alive)
+
+
 def fact_measures(resolved: DataFrame) -> DataFrame:
     """Derive the fact's measures on resolved rows, keeping every other column."""
     derived = {
@@ -84,9 +103,12 @@ def fact_measures(resolved: DataFrame) -> DataFrame:
 
 
 def fact_rows(master: DataFrame, customers: DataFrame, products: DataFrame,
-              sellers: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows without ``order_item_key``: keys resolved and measures derived."""
-    resolved = fact_measures(resolve_keys(master, customers, products, sellers, dates))
+              sellers: DataFrame, dates: DataFrame,
+              stage_counts: Observation | None = None) -> DataFrame:
+    """Fact rows without ``order_item_key``: keys resolved and measures derived.  With
+    ``stage_counts`` the rows left after each key lookup are counted in the same pass."""
+    resolved = fact_measures(resolve_keys(master, customers, products, sellers, dates,
+                                          stage_counts=stage_counts))
     return resolved.select(*[c for c in FACT_COLUMNS if c != "order_item_key"])
 
 

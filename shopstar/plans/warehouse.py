@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,17 +66,43 @@ def load_dimensions(spark: SparkSession, raw: RawTables, warehouse_dir: str) ->
     return inserted
 
 
+#: Stages of the fact's key lookups, in order.
+LOOKUP_STAGES = ["master", "customer", "product", "seller", "date"]
+
+
 def load_fact(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> int:
-    """Insert-only load of the fact: master rows resolved against the stored dimensions."""
+    """Insert-only load of the fact: master rows resolved against the stored dimensions.
+
+    The same pass records the master's cleaning report (``audit_master``: rows around the
+    delivered filter, NULLs filled per column, rows removed by dedup) and the rows left after
+    each key lookup (``audit_key_lookups``).
+    """
     stored = {t: read_stored(spark, warehouse_dir, t) for t in WAREHOUSE_TABLES[:4]}
     master = build_master(raw)
+    stages = Observation()
     rows = fact_rows(master.table, stored["dim_customers"], stored["dim_products"],
-                     stored["dim_sellers"], stored["dim_date"])
+                     stored["dim_sellers"], stored["dim_date"], stage_counts=stages)
+    # One pass computes the candidate rows and every count above; the numbering and the
+    # anti-join then read the cached rows instead of recomputing the joins per branch.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
     inserted = insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
                                 ["order_id", "order_item_id"], key_column="order_item_key",
                                 key_order=["order_id", "order_item_id"],
-                            key_bucket=balanced_prefix_bucket(raw.items, "order_id"),
-                            columns=FACT_COLUMNS)
+                                key_bucket=balanced_prefix_bucket(raw.items, "order_id"),
+                                columns=FACT_COLUMNS)
+    report = master.report()
+    overwrite_table(spark.createDataFrame(
+        [(k, int(v)) for k, v in report.items()], "measure string, value bigint"),
+        warehouse_dir, "audit_master")
+    counts = stages.get
+    remaining = [int(counts[s]) for s in LOOKUP_STAGES]
+    overwrite_table(spark.createDataFrame(
+        [(s, i, r, (remaining[i - 1] - r) if i else 0)
+         for i, (s, r) in enumerate(zip(LOOKUP_STAGES, remaining))],
+        "stage string, stage_order int, rows_remaining bigint, rows_lost bigint"),
+        warehouse_dir, "audit_key_lookups")
+    rows.unpersist()
     master.release()
     return inserted
 

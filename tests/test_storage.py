@@ -116,3 +116,16 @@ def test_catalog_scan_reports_missing_tables(spark, tiny, table):
     rows = {r.table_name: r for r in raw_catalog_scan(spark, folder).collect()}
     assert rows[table].present and rows[table].row_count > 0
     assert not rows["zip_geo"].present and rows["zip_geo"].row_count == 0
+
+
+def test_refresh_records_cleaning_and_lookup_reports(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="reports-")
+    refresh_warehouse(spark, tiny, folder)
+    stages = {r.stage: r for r in spark.read.parquet(f"{folder}/audit_key_lookups").collect()}
+    expected = {r.stage: r for r in star.key_lookup_loss_report(spark, tiny).collect()}
+    assert {k: (v.rows_remaining, v.rows_lost) for k, v in stages.items()} == \
+        {k: (v.rows_remaining, v.rows_lost) for k, v in expected.items()}
+    report = {r.measure: r.value for r in spark.read.parquet(f"{folder}/audit_master").collect()}
+    assert report["rows_after_dedup"] == stages["master"].rows_remaining
+    assert report["rows_after_filter"] - report["removed_by_dedup"] == report["rows_after_dedup"]
+    assert report["rows_before_filter"] >= report["rows_after_filter"]
