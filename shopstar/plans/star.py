@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopstar.plans import dimensions as dims
 from shopstar.plans.fact import (FACT_COLUMNS, fact_measures, key_lookup_loss, resolve_keys,
                                  with_item_keys)
-from shopstar.plans.master import build_master
+from shopstar.plans.master import MasterBuild, build_master
 from shopstar.sources.raw import RawTables
 
 STAR_COLUMNS = [
@@ -35,6 +35,7 @@ class Warehouse:
     fact_orders: DataFrame
     master: DataFrame | None = None
     star_rows: DataFrame | None = None
+    master_build: MasterBuild | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def build(cls, spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -47,12 +48,15 @@ class Warehouse:
                               dims.DIM_PRODUCT_COLUMNS, ids=raw.products)
         sellers = dims.keyed(dims.seller_rows(raw), "seller_key", "seller_id",
                              dims.DIM_SELLER_COLUMNS, ids=raw.sellers)
-        master = build_master(raw).table
+        master_build = build_master(raw)
+        master = master_build.table
         # One join tree serves both the fact and the star view of a fresh build.
         resolved = resolve_keys(master, customers, products, sellers, dim_date, carry=True)
         numbered = with_item_keys(fact_measures(resolved), item_ids=raw.items)
-        return cls(dim_date, customers, products, sellers, numbered.select(*FACT_COLUMNS),
-                   master, numbered.select(*STAR_COLUMNS))
+        built = cls(dim_date, customers, products, sellers, numbered.select(*FACT_COLUMNS),
+                    master, numbered.select(*STAR_COLUMNS))
+        built.master_build = master_build
+        return built
 
     @classmethod
     def load(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -80,9 +84,12 @@ class Warehouse:
         return Warehouse(*[None if df is None else df.persist(level) for df in tables])
 
 
-#: Warehouses built in this process, per Spark application and raw folder.
+#: Warehouses built in this process, per Spark application and raw folder (oldest first).
 _BUILT: dict[tuple[str, str], Warehouse] = {}
 
+#: Raw folders whose warehouse stays cached at once; older ones are released.
+MAX_CACHED = 2
+
 
 def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
     """The warehouse of a raw folder, built once per Spark application and cached.
@@ -92,17 +99,28 @@ def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
     """
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
     if key not in _BUILT:
-        _BUILT[key] = Warehouse.build(spark, raw_dir).persisted()
+        while len(_BUILT) >= MAX_CACHED:
+            _release(_BUILT.pop(next(iter(_BUILT))))
+        built = Warehouse.build(spark, raw_dir)
+        cached = built.persisted()
+        # Once the master is cached, the delivered rows it was cut from can be dropped.
+        cached.master.count()
+        built.master_build.release()
+        _BUILT[key] = cached
     return _BUILT[key]
 
 
+def _release(wh: Warehouse) -> None:
+    for df in (wh.dim_date, wh.dim_customers, wh.dim_products, wh.dim_sellers,
+               wh.fact_orders, wh.master, wh.star_rows):
+        if df is not None:
+            df.unpersist()
+
+
 def forget_warehouses() -> None:
     """Drop every cached warehouse of this process."""
     for wh in _BUILT.values():
-        for df in (wh.dim_date, wh.dim_customers, wh.dim_products, wh.dim_sellers,
-                   wh.fact_orders, wh.master, wh.star_rows):
-            if df is not None:
-                df.unpersist()
+        _release(wh)
     _BUILT.clear()
 
 

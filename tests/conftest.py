@@ -26,7 +26,8 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="shopstar-tests-")
     session = build_session("local[8]", app_name="shopstar-tests", shuffle_partitions=8,
-                            checkpoint_dir=f"{scratch}/checkpoints")
+                            checkpoint_dir=f"{scratch}/checkpoints",
+                            extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
