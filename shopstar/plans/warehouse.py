@@ -22,6 +22,7 @@ from shopstar.plans import audits, dimensions as dims, gold
 from shopstar.plans.fact import FACT_COLUMNS, fact_rows
 from shopstar.plans.master import MASTER_COLUMNS, build_master
 from shopstar.plans.star import Warehouse, warehouse_for
+from shopstar.plans.warehouse_sql import with_warehouse
 from shopstar.schemas import GOLD_TABLES, WAREHOUSE_TABLES
 from shopstar.session import scratch_folder
 from shopstar.sources.csv_io import read_master_csv, write_master_csv
@@ -207,3 +208,37 @@ def master_csv_export(spark: SparkSession, raw_dir: str, folder: str | None = No
     master = warehouse_for(spark, raw_dir).master.select(*MASTER_COLUMNS)
     target = folder or table_path(scratch_folder(spark, "export"), "master_csv")
     return export_master_csv(master, target).select(*EXPORT_CHECK_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the outputs of a first refresh into an empty folder.
+
+_TABLE_SIZES = """
+, sizes AS (
+  SELECT * FROM (VALUES
+    ('dim_date', (SELECT count(*) FROM dim_date), 11),
+    ('dim_customers', (SELECT count(*) FROM dim_customers), 5),
+    ('dim_products', (SELECT count(*) FROM dim_products), 8),
+    ('dim_sellers', (SELECT count(*) FROM dim_sellers), 5),
+    ('fact_orders', (SELECT count(*) FROM fact), 20),
+    ('gold_monthly_revenue',
+     (SELECT count(*) FROM (SELECT DISTINCT purchase_year, purchase_month FROM star)), 10),
+    ('gold_category_performance',
+     (SELECT count(DISTINCT product_category) FROM star), 8),
+    ('gold_seller_performance', (SELECT count(DISTINCT seller_id) FROM star), 9),
+    ('gold_customer_segments', (SELECT count(DISTINCT customer_id) FROM star), 12))
+    AS t(table_name, row_count, column_count))"""
+
+TABLE_ROW_COUNTS_SQL = with_warehouse(_TABLE_SIZES + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count,
+       CAST(column_count AS INTEGER) AS column_count
+FROM sizes""")
+
+WAREHOUSE_REFRESH_SQL = with_warehouse(_TABLE_SIZES + """
+SELECT table_name, CAST(row_count AS BIGINT) AS inserted, CAST(row_count AS BIGINT) AS total_rows
+FROM sizes""")
+
+GOLD_REFRESH_SQL = with_warehouse(_TABLE_SIZES + """
+SELECT table_name, CAST(row_count AS BIGINT) AS rows_written
+FROM sizes WHERE table_name LIKE 'gold_%'""")
+
+MASTER_CSV_EXPORT_SQL = with_warehouse("SELECT " + ", ".join(EXPORT_CHECK_COLUMNS) + " FROM master")

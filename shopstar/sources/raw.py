@@ -134,3 +134,10 @@ def raw_catalog_scan(spark: SparkSession, raw_dir: str, fmt: str = "parquet",
                      .unionByName(result))
     return result.select(F.col("table_name"), F.col("present"),
                          F.col("row_count").cast("long"), F.col("column_count").cast("int"))
+
+
+#: Reference SQL (DuckDB) for the catalog scan when every raw table is present.
+RAW_CATALOG_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, true AS present, count(*) AS row_count,"
+    f" CAST({len(schema.fields)} AS INTEGER) AS column_count FROM {name}"
+    for name, schema in RAW_SCHEMAS.items())
