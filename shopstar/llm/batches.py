@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 500
 
@@ -27,3 +29,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     if not len(values):
         return np.zeros(0, np.int64)
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text`` that tells rows apart whose id is NULL or repeats."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))

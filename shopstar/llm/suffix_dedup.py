@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import run_starts
+from shopstar.llm.batches import row_key, run_starts
 
 WIDTH = 50
 ANCHOR = 16
@@ -244,11 +244,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     from each other, and rows whose id is NULL stay whole and remove nothing.  Only ``doc_id``
     (an integer) and ``text`` are read.
     """
-    data = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    data = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     size = data.agg(F.sum(F.length("data"))).first()[0] or 0
     parts = int(size // GROUP_BYTES) + 1
-    data = data.withColumn("key", F.xxhash64("doc_id", "data"))
     grouped = data.withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).groupBy("part")
 
     shared = (data.mapInArrow(_emit_anchors(width, parts), _PACKED)
