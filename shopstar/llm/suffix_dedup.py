@@ -39,7 +39,7 @@ _PACKED = "part int, packed binary"
 
 
 def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Anchor hashes of a text, their positions, and the first and last string that each serves."""
+    """Anchor hashes (48 bits) of a text, their positions, and the first and last string that each serves."""
     hashes, span = data.astype(np.uint64) + np.uint64(1), 1
     while span < ANCHOR:
         hashes = (hashes[:-span] * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[span:]
@@ -57,38 +57,54 @@ def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     first = run_starts(lowest)
     last = np.append(first[1:], len(lowest)) - 1
     place = (lowest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return hashes[place] ^ (hashes[place] >> np.uint64(29)), place, first, last
+    return (hashes[place] ^ (hashes[place] >> np.uint64(29))) >> np.uint64(16), place, first, last
 
 
 def _pack(parts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """One output row per part, holding that part's ``rows`` field by field."""
+    """One output row per part, holding that part's ``rows`` compressed.
+
+    Fields, and the bytes of long numbers by their place, stand together, so that their
+    common parts take no room.
+    """
+    from zstandard import ZstdCompressor
+
+    compress = ZstdCompressor(level=1).compress
     order = np.argsort(parts, kind="stable")
     parts = parts[order]
     starts = run_starts(parts)
-    fields = [np.ascontiguousarray(rows[name][order]) for name in rows.dtype.names]
-    packed = [b"".join(field[a:b].tobytes() for field in fields)
-              for a, b in zip(starts.tolist(), np.append(starts[1:], len(parts)).tolist())]
+    fields = [rows[name][order] for name in rows.dtype.names]
+    packed = []
+    for a, b in zip(starts.tolist(), np.append(starts[1:], len(parts)).tolist()):
+        chosen = (np.ascontiguousarray(field[a:b]) for field in fields)
+        packed.append(compress(b"".join(
+            field.tobytes() if field.itemsize == 1 else field.view(np.uint8).reshape(b - a, -1).T.tobytes()
+            for field in chosen)))
     return pa.record_batch({"part": pa.array(parts[starts].astype(np.int32)),
                             "packed": pa.array(packed, pa.binary())})
 
 
 def _unpack(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    packed = [value for value in column.to_pylist() if value]
+    from zstandard import ZstdDecompressor
+
+    packed = [ZstdDecompressor().decompress(value) for value in column.to_pylist()]
     rows = np.empty(sum(map(len, packed)) // kind.itemsize, kind)
     done = 0
     for value in packed:
         count, at = len(value) // kind.itemsize, 0
         for name in kind.names:
             field = rows[name][done : done + count]
-            size = field.nbytes
-            field[...] = np.frombuffer(value, field.dtype, field.size, at).reshape(field.shape)
-            at += size
+            found = np.frombuffer(value, np.uint8, field.nbytes, at)
+            if field.itemsize == 1:
+                field[...] = found.reshape(field.shape)
+            else:
+                field[...] = np.ascontiguousarray(found.reshape(-1, count).T).view(field.dtype)[:, 0]
+            at += field.nbytes
         done += count
     return rows
 
 
 def _part(anchors: np.ndarray, parts: int) -> np.ndarray:
-    return (anchors >> np.uint64(20)) % np.uint64(parts)
+    return (anchors >> np.uint64(8)) % np.uint64(parts)
 
 
 def _keyed(documents: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -136,7 +152,7 @@ def _shared_anchors(parts: int):
 
 def _piece_type(width: int) -> np.dtype:
     reach = width - ANCHOR
-    return np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i8"), ("place", "<i4"),
+    return np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4"),
                      ("first", "u1"), ("last", "u1"), ("bytes", "u1", (2 * reach + ANCHOR,))])
 
 
@@ -156,18 +172,18 @@ def _cut_pieces(width: int, parts: int):
             chosen = np.isin(anchors, shared["anchor"][low:high])
             anchors, at, first, last = (x[chosen] for x in (anchors, at, first, last))
             rows = np.empty(len(at), kind)
-            rows["anchor"], rows["doc"], rows["key"], rows["place"] = anchors, doc, key, at
+            rows["doc"], rows["key"], rows["place"] = doc, key, at
             rows["first"], rows["last"] = first - at + reach, last - at + reach
             padded = np.concatenate((np.zeros(reach, np.uint8), data, np.zeros(reach, np.uint8)))
             rows["bytes"] = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + ANCHOR)[at]
             columns = np.arange(2 * reach + ANCHOR)
             outside = (columns < rows["first"][:, None]) | (columns >= rows["last"][:, None] + width)
             rows["bytes"][outside] = 0
-            found.append(rows)
+            found.append((anchors, rows))
         if not found:
             return pa.Table.from_batches([_pack(np.zeros(0, np.int64), np.zeros(0, kind))])
-        rows = np.concatenate(found)
-        return pa.Table.from_batches([_pack(_part(rows["anchor"], parts), rows)])
+        anchors, rows = map(np.concatenate, zip(*found))
+        return pa.Table.from_batches([_pack(_part(anchors, parts), rows)])
     return run
 
 
@@ -248,9 +264,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                        F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     size = data.agg(F.sum(F.length("data"))).first()[0] or 0
     parts = int(size // GROUP_BYTES) + 1
+    anchor_parts = parts // 4 + 1
     grouped = data.withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).groupBy("part")
 
-    shared = (data.mapInArrow(_emit_anchors(width, parts), _PACKED)
+    shared = (data.mapInArrow(_emit_anchors(width, anchor_parts), _PACKED)
                   .groupBy("part").applyInArrow(_shared_anchors(parts), _PACKED))
     pieces = grouped.cogroup(shared.groupBy("part")).applyInArrow(_cut_pieces(width, parts), _PACKED)
     ranges = pieces.groupBy("part").applyInArrow(_repeated_ranges(width, parts), _PACKED)
