@@ -17,7 +17,6 @@ END_ID = 2
 #: Words remembered per Python worker since the last clearing.  Words used since the one before
 #: it are carried over; the others are encoded anew when they come again.
 MAX_WORDS = 600_000
-JOINED_WORDS = 256
 
 _SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B))
@@ -33,6 +32,41 @@ def _words(text: str) -> list[str]:
     return text.split(" ")
 
 
+#: Letters and marks that surely follow the vocabulary's own way of splitting words.
+_PARTS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[!-&(-/:-@\[-`{-~]+|\n")
+#: Byte-level vocabularies write bytes that are no visible Latin-1 characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_VISIBLE = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
+
+
+class _Words(dict):
+    """Ids of words as they stand after a space, found when first asked for."""
+
+    def __init__(self, tokenizer, parts: dict[str, bytes], earlier: dict[str, bytes]):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self.parts, self._earlier = parts, earlier
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._earlier.get(word)
+        if ids is None:
+            parts = _PARTS.findall(word)
+            known = (parts and parts[0] != "\n" and parts[-1] != "\n" and "\n\n" not in word
+                     and sum(map(len, parts)) == len(word))
+            if known:
+                parts[0] = " " + parts[0]
+                ids = b"".join([self.parts.get(part) or self._part(part) for part in parts])
+            else:
+                found = self._tokenizer.encode(" " + word, add_special_tokens=False)
+                ids = np.array(found.ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        tokens = self._model.tokenize(part.encode().decode("latin-1").translate(_VISIBLE))
+        ids = self.parts[part] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return ids
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
@@ -42,47 +76,19 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, token_id in vocabulary.items():
-            self._n_bytes[token_id] = len(token)
-        self._known: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
+        self._words = _Words(self._tokenizer, {}, {})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        rows = [_words(text) for text in texts]
-        firsts = [ids.tobytes() for ids in self._ids([row.pop(0) for row in rows])]
-        words = set().union(*rows)
-        missing = words.difference(self._known)
-        if len(self._known) + len(missing) > MAX_WORDS:
-            self._known, self._earlier, missing = {}, self._known, words
-        for word in missing.intersection(self._earlier):
-            self._known[word] = self._earlier[word]
-        self._learn(list(missing.difference(self._earlier)))
-        find = self._known.__getitem__
-        return [first + b"".join(map(find, row)) for first, row in zip(firsts, rows)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as they stand after a space.
-
-        Many are encoded as one text, except those whose end could join the next space.
-        """
-        joined = [" " + w for w in words if w and w[-1] not in _SPACES]
-        alone = [w for w in words if not w or w[-1] in _SPACES]
-        for word, found in zip(alone, self._ids([" " + w for w in alone])):
-            self._known[word] = found.tobytes()
-        groups = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            word_ends = np.cumsum([len(w.encode()) for w in group])
-            cuts = np.searchsorted(np.cumsum(self._n_bytes[ids]), word_ends, side="right") * 4
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(group, cuts.tolist()):
-                self._known[word[1:]] = raw[start:end]
-                start = end
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4") for one in found]
+        if len(self._words) + len(self._words.parts) > MAX_WORDS:
+            earlier = dict(self._words)
+            self._words = _Words(self._tokenizer, {}, earlier)
+        find = self._words.__getitem__
+        found = []
+        for text in texts:
+            first, *others = _words(text)
+            start = self._tokenizer.encode(first, add_special_tokens=False).ids
+            found.append(np.array(start, "<u4").tobytes() + b"".join(map(find, others)))
+        return found
 
 
 @lru_cache(maxsize=1)
