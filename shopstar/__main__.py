@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import argparse
 
-from shopstar.plans import (analytics, approx, audits, cleaning_queries, gold, insights, reports,
-                            star, warehouse)
+from shopstar.plans import (analytics, approx, audits, cleaning_queries, gold, insights, load,
+                            master, reports, star, warehouse)
+from shopstar.sources import raw
 
-MODULES = [reports, gold, analytics, insights, cleaning_queries, audits, approx, star]
+MODULES = [reports, gold, analytics, insights, cleaning_queries, audits, approx, star, load, master, raw]
 
 
 def find_job(name: str):
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="load a raw folder into a stored warehouse")
     refresh.add_argument("raw")
     refresh.add_argument("warehouse")
+    refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     report = sub.add_parser("report", help="run one report over a raw folder")
     report.add_argument("name")
     report.add_argument("raw")
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "refresh":
-        warehouse.refresh_warehouse(spark, args.raw, args.warehouse).show(truncate=False)
+        warehouse.refresh_warehouse(spark, args.raw, args.warehouse, args.format).show(truncate=False)
     else:
         result = find_job(args.name)(spark, args.raw)
         if args.out:

@@ -18,7 +18,8 @@ def instant_sql(text: str) -> str:
 
     Anything else (NULL, empty, 2018-02-30, 0000-00-00, other layouts, words) is NULL.
     """
-    return f"CASE WHEN {text} RLIKE '{INSTANT_TEXT}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    # The length rules out a line break at the end, which "$" lets through.
+    return f"CASE WHEN length({text}) = 19 AND {text} RLIKE '{INSTANT_TEXT}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def parse_instant(text: str) -> Column:

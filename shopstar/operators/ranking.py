@@ -28,27 +28,6 @@ def prefix_bucket(col: str, length: int = 3) -> str:
     return f"substring(coalesce({col}, ''), 1, {length})"
 
 
-def balanced_prefix_bucket(ids: DataFrame, column: str, length: int = 4,
-                           max_share: float = 0.02, max_buckets: int = 1 << 17) -> str | None:
-    """An order-preserving prefix bucket for ``column`` when its values spread evenly.
-
-    One aggregation over the id column of ``ids`` (a source whose ids include every id to be
-    numbered) decides: no prefix may hold more than ``max_share`` of the rows, and there may
-    be at most ``max_buckets`` prefixes, since the per-bucket offsets are broadcast.  When
-    the ids are skewed (shared prefixes) it returns ``None`` and callers fall back to
-    range partitioning, which splits any distribution.
-    """
-    bucket = prefix_bucket(column, length)
-    stats = (ids.select(F.expr(bucket).alias("_p")).groupBy("_p").count()
-                .agg(F.max("count").alias("top"), F.sum("count").alias("n"),
-                     F.count(F.lit(1)).alias("buckets")).first())
-    if not stats["n"]:
-        return bucket
-    if stats["buckets"] <= max_buckets and stats["top"] <= max_share * stats["n"]:
-        return bucket
-    return None
-
-
 def log_bucket(col: str, steps_per_doubling: int = 16) -> str:
     """Order-preserving bucket of a number on a signed log scale.
 
@@ -81,15 +60,19 @@ def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "positio
         checkpoint_root(spark)
         count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
         sort_cols = [F.expr(t) for t in ([f"`{c}`" for c in partition_by] + list(order))]
-        staged = (base.repartitionByRange(count, *sort_cols)
-                      .withColumn("_bucket", F.spark_partition_id())
-                      .checkpoint(eager=True))
+        # The id holds the partition in its high bits and the row's place in it in the low 33.
+        staged = (base.repartitionByRange(count, *sort_cols).sortWithinPartitions(*sort_cols)
+                      .withColumn("_id", F.monotonically_increasing_id())
+                      .selectExpr("*", "shiftright(_id, 33) AS _bucket",
+                                  f"(_id & {(1 << 33) - 1}) + 1 AS _local")
+                      .drop("_id").checkpoint(eager=True))
     else:
         staged = base.selectExpr("*", f"{bucket} AS _bucket")
 
     window = f"PARTITION BY _bucket ORDER BY {sort_sql}"
+    place = [] if bucket is None else [f"row_number() OVER ({window}) AS _local"]
     local = staged.selectExpr(
-        "*", f"row_number() OVER ({window}) AS _local",
+        "*", *place,
         *[f"sum(`_v_{n}`) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
           f" AS `_c_{n}`" for n in running])
     # Per-bucket totals: a partial aggregation, combined map-side; one row per bucket.

@@ -10,23 +10,14 @@ from pyspark.sql import functions as F
 from shopstar.operators.ranking import log_bucket, number_rows
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str],
-                  method: str = "aggregate") -> dict[str, float | None]:
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact, interpolating median of each column (mean of the two middle values).
 
-    ``method="aggregate"`` uses Spark's exact ``median`` aggregate, whose partial buffers are
-    value-to-count maps combined map-side: memory grows with the number of *distinct* values,
-    not rows, which suits day counts and physical sizes.  ``method="histogram"`` never holds a
-    column's distinct values in one task and is meant for near-continuous columns:
-
-    Values are first reduced to a histogram (value, count) by a distributed aggregation, then
+    Values are reduced to a histogram (value, count) by a distributed aggregation, then
     cumulative counts over the ordered histogram locate the middle positions.  No task holds
-    more than one log-scale range of distinct values.  Returns one number per column (``None`` when the
-    column has no value); the result is a handful of scalars, so it is brought to the driver.
+    more than one log-scale range of distinct values.  Returns one number per column
+    (``None`` when the column has no value).
     """
-    if method == "aggregate":
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-        return {c: row[c] for c in columns}
     measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
                          for c in columns])
     values = (df.select(F.explode(measures).alias("m")).select("m.*")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from shopstar.operators.storage import overwrite_table, read_stored
 from shopstar.plans import cleaning
 from shopstar.plans.warehouse_sql import days_between, instant
 from shopstar.schemas import ORDER_TIMESTAMP_COLUMNS
+from shopstar.session import scratch_folder
 from shopstar.sources.raw import RawTables
 
 
@@ -26,8 +28,18 @@ def parse_order_timestamps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_item_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Order items with repeated (order, item number) pairs removed."""
-    return cleaning.dedup_order_items(RawTables(spark, raw_dir).items)
+    """Order items with repeated (order, item number) pairs removed.
+
+    The items are stored with a report, ``audit_item_dedup``, of rows read, kept and removed.
+    """
+    folder, read = scratch_folder(spark, "items"), Observation()
+    kept = overwrite_table(cleaning.dedup_order_items(RawTables(spark, raw_dir).items, read),
+                           folder, "order_items")
+    total = int(read.get["input_rows"])
+    overwrite_table(spark.createDataFrame([(total, kept, total - kept)],
+                                          "rows_read bigint, rows_kept bigint, rows_removed bigint"),
+                    folder, "audit_item_dedup")
+    return read_stored(spark, folder, "order_items")
 
 
 def order_delivery_times(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import category_label_sql, clean_location_sql, half_even_sql
-from shopstar.operators import balanced_prefix_bucket, exact_medians, keep_first
-from shopstar.operators.storage import with_surrogate_keys
+from shopstar.operators import exact_medians, keep_first
 from shopstar.sources.raw import RawTables
 
 #: Default calendar range of the date dimension (inclusive).
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
+CALENDAR = (CALENDAR_START, CALENDAR_END)
 
 DIM_DATE_COLUMNS = ["date_key", "full_date", "year", "month", "month_name", "quarter",
                     "week_of_year", "day_of_month", "day_of_week", "weekday_name", "is_weekend"]
@@ -114,41 +114,6 @@ def product_rows(raw: RawTables) -> DataFrame:
     return shaped.selectExpr("product_id", "product_category", *[fill(c) for c in PRODUCT_MEASURES])
 
 
-def keyed(rows: DataFrame, key_column: str, natural_id: str, columns: list[str],
-          start_after: int = 0, ids: DataFrame | None = None) -> DataFrame:
-    """Number rows into surrogate keys in natural-id order.
-
-    When the ids of ``ids`` (the raw table the rows come from) spread evenly over their
-    first characters, rows are numbered within prefix buckets with no extra pass; otherwise
-    the ids are range partitioned (sampled boundaries frozen by a checkpoint), so ids
-    sharing long prefixes cannot pile up in one task.
-    """
-    bucket = balanced_prefix_bucket(ids, natural_id) if ids is not None else None
-    return with_surrogate_keys(rows, key_column, [natural_id], start_after=start_after,
-                               bucket=bucket).select(*columns)
-
-
-def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The customer dimension of the warehouse built from the raw customers."""
-    from shopstar.plans.star import warehouse_for
-
-    return warehouse_for(spark, raw_dir).dim_customers
-
-
-def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The product dimension of the warehouse built from the raw products and lookup."""
-    from shopstar.plans.star import warehouse_for
-
-    return warehouse_for(spark, raw_dir).dim_products
-
-
-def dim_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The seller dimension of the warehouse built from the raw sellers."""
-    from shopstar.plans.star import warehouse_for
-
-    return warehouse_for(spark, raw_dir).dim_sellers
-
-
 def dim_date(spark: SparkSession, raw_dir: str | None = None) -> DataFrame:
     """The calendar dimension over the default range."""
     return date_dimension(spark)

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shopstar.operators import balanced_prefix_bucket
-from shopstar.operators.storage import with_surrogate_keys
-
 FACT_COLUMNS = [
     "order_item_key", "order_id", "order_item_id", "customer_key", "product_key", "seller_key",
     "date_key", "order_status", "payment_type", "payment_installments", "price",
@@ -29,43 +26,16 @@ def _lookups(master: DataFrame, customers: DataFrame, products: DataFrame,
     ]
 
 
-#: Dimension attributes the star view takes from each dimension.
-CARRIED = {
-    "customer": ["customer_city", "customer_state"],
-    "product": ["product_category", "product_weight_g", "product_volume_cm3"],
-    "seller": ["seller_city", "seller_state"],
-    "date": ["purchase_year", "purchase_month", "month_name", "purchase_quarter",
-             "purchase_weekday", "is_weekend"],
-}
-
-
 def resolve_keys(master: DataFrame, customers: DataFrame, products: DataFrame,
-                 sellers: DataFrame, dates: DataFrame, carry: bool = False,
+                 sellers: DataFrame, dates: DataFrame,
                  stage_counts: Observation | None = None) -> DataFrame:
     """Master rows with the four dimension keys; rows missing any key are left out.
 
     Joins are inner: a row with an unknown id, an unparsed purchase time or a purchase date
     outside the calendar drops out.  The calendar is tiny and broadcast; the entity
-    dimensions grow with the data and are left to the planner (AQE).  With ``carry`` the
-    dimensions' cleaned attributes replace the master's raw ones, so a fresh star view needs
-    no second round of joins.
+    dimensions grow with the data and are left to the planner (AQE).
     """
-    if carry:
-        master = master.drop(*[c for cols in CARRIED.values() for c in cols])
-        dims = {
-            "customer": customers.select("customer_id", "customer_key", *CARRIED["customer"]),
-            "product": products.select("product_id", "product_key", *CARRIED["product"]),
-            "seller": sellers.select("seller_id", "seller_key", *CARRIED["seller"]),
-            "date": dates.select(
-                F.col("full_date").alias("purchase_date"), "date_key",
-                F.col("year").alias("purchase_year"), F.col("month").alias("purchase_month"),
-                "month_name", F.col("quarter").alias("purchase_quarter"),
-                F.col("weekday_name").alias("purchase_weekday"), "is_weekend"),
-        }
-        lookups = [(stage, dims[stage], on) for stage, _, on in
-                   _lookups(master, customers, products, sellers, dates)]
-    else:
-        lookups = _lookups(master, customers, products, sellers, dates)
+    lookups = _lookups(master, customers, products, sellers, dates)
     if stage_counts is not None:
         return _resolve_counted(master, lookups, stage_counts)
     resolved = master
@@ -112,18 +82,6 @@ def fact_rows(master: DataFrame, customers: DataFrame, products: DataFrame,
     return resolved.select(*[c for c in FACT_COLUMNS if c != "order_item_key"])
 
 
-def with_item_keys(rows: DataFrame, start_after: int = 0,
-                   item_ids: DataFrame | None = None) -> DataFrame:
-    """Number fact rows into ``order_item_key`` in (order_id, order_item_id) order.
-
-    ``item_ids`` (the raw items) lets the numbering use order-id prefix buckets when order
-    ids spread evenly, which avoids materialising the fact rows for a range partitioning.
-    """
-    bucket = balanced_prefix_bucket(item_ids, "order_id") if item_ids is not None else None
-    return with_surrogate_keys(rows, "order_item_key", ["order_id", "order_item_id"],
-                               start_after=start_after, bucket=bucket)
-
-
 def key_lookup_loss(master: DataFrame, customers: DataFrame, products: DataFrame,
                     sellers: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows left after each cumulative key lookup (customer, product, seller, date).

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstar.functions import elapsed_days_sql, instant_sql
 from shopstar.operators import asc_nulls_last, exact_medians, keep_first
 from shopstar.plans.cleaning import largest_payment_per_order, latest_review_per_order
+from shopstar.session import scratch_folder
 from shopstar.sources.raw import RawTables
 
 MONEY = "decimal(18,2)"
@@ -47,16 +47,10 @@ class MasterBuild:
 
     table: DataFrame
     medians: dict[str, float | None]
-    delivered: DataFrame | None = None
     filter_counts: Observation = field(default_factory=Observation)
     null_counts: Observation = field(default_factory=Observation)
     output_counts: Observation = field(default_factory=Observation)
 
-    def release(self) -> None:
-        """Drop the cached delivered rows once the master has been written or cached."""
-        if self.delivered is not None:
-            self.delivered.unpersist()
-
     def report(self) -> dict[str, int]:
         """Rows before/after the delivered filter, NULLs filled per column, dedup losses."""
         counts = dict(self.filter_counts.get)
@@ -121,9 +115,11 @@ def build_master(raw: RawTables, delivered_status: str = "delivered") -> MasterB
     joined = joined_orders(raw).observe(
         filter_counts, F.count(F.lit(1)).alias("rows_before_filter"),
         F.count_if(is_delivered).alias("rows_after_filter"))
-    # The delivered rows feed both the medians and the master: computed once, kept in
-    # memory and spilled to disk as needed (lost blocks are recomputed from lineage).
-    delivered = joined.where(is_delivered).persist(StorageLevel.MEMORY_AND_DISK)
+    # The delivered rows feed both the medians and the master: joined once and stored, so
+    # that each reads only the columns it needs.
+    staged = scratch_folder(raw.spark, "delivered")
+    joined.where(is_delivered).write.parquet(staged)
+    delivered = raw.spark.read.parquet(staged)
     medians = exact_medians(delivered, MEDIAN_FILLED)
 
     missing = {c: c for c in FILLED}
@@ -158,7 +154,7 @@ def build_master(raw: RawTables, delivered_status: str = "delivered") -> MasterB
              *asc_nulls_last("customer_city"), *asc_nulls_last("customer_state")]
     master = keep_first(filled, ["order_id", "order_item_id"], order)
     master = master.observe(output_counts, F.count(F.lit(1)).alias("rows"))
-    return MasterBuild(master, medians, delivered, filter_counts, null_counts, output_counts)
+    return MasterBuild(master, medians, filter_counts, null_counts, output_counts)
 
 
 def master_orders(spark, raw_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.plans import dimensions as dims
-from shopstar.plans.fact import (FACT_COLUMNS, fact_measures, key_lookup_loss, resolve_keys,
-                                 with_item_keys)
-from shopstar.plans.master import MasterBuild, build_master
-from shopstar.sources.raw import RawTables
+from shopstar.operators.storage import read_stored, table_path
+from shopstar.plans.fact import key_lookup_loss
+from shopstar.plans.load import load_warehouse
+from shopstar.schemas import RAW_TABLE_NAMES
+from shopstar.session import checkpoint_root
+from shopstar.sources.raw import RawTables, raw_path
 
 STAR_COLUMNS = [
     "order_item_key", "order_id", "order_item_id", "order_status", "payment_type",
@@ -26,7 +27,7 @@ STAR_COLUMNS = [
 
 @dataclass
 class Warehouse:
-    """The four dimensions and the fact table, lazily defined or read from storage."""
+    """The tables of a stored warehouse.  ``master`` and ``star`` are there after a load."""
 
     dim_date: DataFrame
     dim_customers: DataFrame
@@ -34,94 +35,38 @@ class Warehouse:
     dim_sellers: DataFrame
     fact_orders: DataFrame
     master: DataFrame | None = None
-    star_rows: DataFrame | None = None
-    master_build: MasterBuild | None = field(default=None, repr=False, compare=False)
-
-    @classmethod
-    def build(cls, spark: SparkSession, raw_dir: str) -> Warehouse:
-        """A fresh warehouse computed from the raw tables (nothing is written)."""
-        raw = RawTables(spark, raw_dir)
-        dim_date = dims.date_dimension(spark)
-        customers = dims.keyed(dims.customer_rows(raw), "customer_key", "customer_id",
-                               dims.DIM_CUSTOMER_COLUMNS, ids=raw.customers)
-        products = dims.keyed(dims.product_rows(raw), "product_key", "product_id",
-                              dims.DIM_PRODUCT_COLUMNS, ids=raw.products)
-        sellers = dims.keyed(dims.seller_rows(raw), "seller_key", "seller_id",
-                             dims.DIM_SELLER_COLUMNS, ids=raw.sellers)
-        master_build = build_master(raw)
-        master = master_build.table
-        # One join tree serves both the fact and the star view of a fresh build.
-        resolved = resolve_keys(master, customers, products, sellers, dim_date, carry=True)
-        numbered = with_item_keys(fact_measures(resolved), item_ids=raw.items)
-        built = cls(dim_date, customers, products, sellers, numbered.select(*FACT_COLUMNS),
-                    master, numbered.select(*STAR_COLUMNS))
-        built.master_build = master_build
-        return built
+    star: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
-        """The warehouse stored under ``warehouse_dir``."""
-        root = warehouse_dir.rstrip("/")
-        tables = [spark.read.parquet(f"{root}/{t}") for t in
-                  ("dim_date", "dim_customers", "dim_products", "dim_sellers", "fact_orders")]
-        return cls(*tables)
-
-    def star(self) -> DataFrame:
-        if self.star_rows is not None:
-            return self.star_rows
-        return star_schema(self)
-
-    def persisted(self) -> Warehouse:
-        """The same warehouse with its tables cached (memory, spilling to disk).
-
-        Reports over one raw snapshot share one computation of the master, fact and star,
-        the way a reporting run shares one star frame; lost cache blocks are recomputed
-        from lineage.
-        """
-        level = StorageLevel.MEMORY_AND_DISK
-        tables = [self.dim_date, self.dim_customers, self.dim_products, self.dim_sellers,
-                  self.fact_orders, self.master, self.star_rows]
-        return Warehouse(*[None if df is None else df.persist(level) for df in tables])
+        return cls(*[read_stored(spark, warehouse_dir, t) for t in
+                     ("dim_date", "dim_customers", "dim_products", "dim_sellers", "fact_orders",
+                      "master", "star")])
 
 
-#: Warehouses built in this process, per Spark application and raw folder (oldest first).
-_BUILT: dict[tuple[str, str], Warehouse] = {}
-
-#: Raw folders whose warehouse stays cached at once; older ones are released.
-MAX_CACHED = 2
+def raw_version(spark: SparkSession, raw_dir: str) -> str:
+    """A checksum of the raw files' paths, sizes and times."""
+    paths = [raw_path(raw_dir, name) for name in RAW_TABLE_NAMES.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    count, checksum = files.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}-{int(checksum or 0) % (1 << 64):016x}"
 
 
 def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The warehouse of a raw folder, built once per Spark application and cached.
+    """The stored warehouse of a raw folder, loaded when its files are new or have changed.
 
-    A raw folder is treated as an immutable snapshot for the life of the application; call
-    :func:`forget_warehouses` after replacing its files.
+    It lies in the shared scratch folder under the version of the raw files.  Reports read
+    only the columns they use from it.  A load that was stopped leaves no entry and is redone.
     """
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
-    if key not in _BUILT:
-        while len(_BUILT) >= MAX_CACHED:
-            _release(_BUILT.pop(next(iter(_BUILT))))
-        built = Warehouse.build(spark, raw_dir)
-        cached = built.persisted()
-        # Once the master is cached, the delivered rows it was cut from can be dropped.
-        cached.master.count()
-        built.master_build.release()
-        _BUILT[key] = cached
-    return _BUILT[key]
-
-
-def _release(wh: Warehouse) -> None:
-    for df in (wh.dim_date, wh.dim_customers, wh.dim_products, wh.dim_sellers,
-               wh.fact_orders, wh.master, wh.star_rows):
-        if df is not None:
-            df.unpersist()
-
-
-def forget_warehouses() -> None:
-    """Drop every cached warehouse of this process."""
-    for wh in _BUILT.values():
-        _release(wh)
-    _BUILT.clear()
+    root = f"{checkpoint_root(spark)}/shopstar-warehouse-{raw_version(spark, raw_dir)}"
+    if read_stored(spark, root, "complete") is None:
+        folder = f"{root}/{uuid.uuid4().hex}"
+        load_warehouse(spark, RawTables(spark, raw_dir), folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(
+            table_path(root, "complete"))
+    return Warehouse.load(spark, read_stored(spark, root, "complete").agg(F.min("folder")).first()[0])
 
 
 def star_schema(wh: Warehouse) -> DataFrame:
@@ -149,7 +94,7 @@ def star_schema(wh: Warehouse) -> DataFrame:
 
 def star_view(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 33-column star view of the warehouse built from ``raw_dir``."""
-    return warehouse_for(spark, raw_dir).star()
+    return warehouse_for(spark, raw_dir).star
 
 
 def fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

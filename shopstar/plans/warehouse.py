@@ -9,18 +9,17 @@ uninterrupted one.  Gold tables are rewritten in full from the stored star view.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.operators import balanced_prefix_bucket
-from shopstar.operators.storage import insert_if_absent, overwrite_table, read_stored, table_path
+from shopstar.operators.storage import overwrite_table, read_stored, table_path
 from shopstar.plans import audits, dimensions as dims, gold
-from shopstar.plans.fact import FACT_COLUMNS, fact_rows
-from shopstar.plans.master import MASTER_COLUMNS, build_master
+from shopstar.plans.load import load_warehouse
+from shopstar.plans.master import MASTER_COLUMNS
 from shopstar.plans.star import Warehouse, warehouse_for
 from shopstar.plans.warehouse_sql import with_warehouse
 from shopstar.schemas import GOLD_TABLES, WAREHOUSE_TABLES
@@ -49,65 +48,6 @@ def refresh_gold(spark: SparkSession, star: DataFrame, warehouse_dir: str) -> di
             for name, build in GOLD_BUILDERS.items()}
 
 
-def load_dimensions(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> dict[str, int]:
-    """Insert-only load of the four dimensions; returns rows inserted per table."""
-    inserted = {"dim_date": insert_if_absent(spark, dims.date_dimension(spark), warehouse_dir,
-                                             "dim_date", ["date_key"])}
-    for table, rows, source, natural, key, columns in [
-            ("dim_customers", dims.customer_rows(raw), raw.customers, "customer_id",
-             "customer_key", dims.DIM_CUSTOMER_COLUMNS),
-            ("dim_products", dims.product_rows(raw), raw.products, "product_id", "product_key",
-             dims.DIM_PRODUCT_COLUMNS),
-            ("dim_sellers", dims.seller_rows(raw), raw.sellers, "seller_id", "seller_key",
-             dims.DIM_SELLER_COLUMNS)]:
-        inserted[table] = insert_if_absent(spark, rows, warehouse_dir, table, [natural],
-                                           key_column=key, key_order=[natural],
-                                           key_bucket=balanced_prefix_bucket(source, natural),
-                                           columns=columns)
-    return inserted
-
-
-#: Stages of the fact's key lookups, in order.
-LOOKUP_STAGES = ["master", "customer", "product", "seller", "date"]
-
-
-def load_fact(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> int:
-    """Insert-only load of the fact: master rows resolved against the stored dimensions.
-
-    The same pass records the master's cleaning report (``audit_master``: rows around the
-    delivered filter, NULLs filled per column, rows removed by dedup) and the rows left after
-    each key lookup (``audit_key_lookups``).
-    """
-    stored = {t: read_stored(spark, warehouse_dir, t) for t in WAREHOUSE_TABLES[:4]}
-    master = build_master(raw)
-    stages = Observation()
-    rows = fact_rows(master.table, stored["dim_customers"], stored["dim_products"],
-                     stored["dim_sellers"], stored["dim_date"], stage_counts=stages)
-    # One pass computes the candidate rows and every count above; the numbering and the
-    # anti-join then read the cached rows instead of recomputing the joins per branch.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    rows.count()
-    inserted = insert_if_absent(spark, rows, warehouse_dir, "fact_orders",
-                                ["order_id", "order_item_id"], key_column="order_item_key",
-                                key_order=["order_id", "order_item_id"],
-                                key_bucket=balanced_prefix_bucket(raw.items, "order_id"),
-                                columns=FACT_COLUMNS)
-    report = master.report()
-    overwrite_table(spark.createDataFrame(
-        [(k, int(v)) for k, v in report.items()], "measure string, value bigint"),
-        warehouse_dir, "audit_master")
-    counts = stages.get
-    remaining = [int(counts[s]) for s in LOOKUP_STAGES]
-    overwrite_table(spark.createDataFrame(
-        [(s, i, r, (remaining[i - 1] - r) if i else 0)
-         for i, (s, r) in enumerate(zip(LOOKUP_STAGES, remaining))],
-        "stage string, stage_order int, rows_remaining bigint, rows_lost bigint"),
-        warehouse_dir, "audit_key_lookups")
-    rows.unpersist()
-    master.release()
-    return inserted
-
-
 def table_counts(spark: SparkSession, warehouse_dir: str,
                  tables: list[str] | None = None) -> DataFrame:
     """Rows and columns of each stored table (0 and 0 for one not written yet), counted in
@@ -132,18 +72,19 @@ def table_counts(spark: SparkSession, warehouse_dir: str,
                                              F.col("column_count").cast("int"))))
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt: str = "parquet",
+                      calendar: tuple[dt.date, dt.date] = dims.CALENDAR) -> DataFrame:
     """Run the whole warehouse job: dimensions, fact, gold tables, then the audits.
 
     Returns one row per warehouse and gold table: rows inserted by this run (rows written
     for gold tables) and rows stored after it.  The fact and orphan audits are stored as
-    ``audit_fact`` and ``audit_orphans``.
+    ``audit_fact`` and ``audit_orphans``.  ``fmt`` is ``parquet`` or ``csv``.  Days of
+    ``calendar`` (first, last) that are not stored yet are added; sales outside the stored
+    calendar wait until a later run extends it.
     """
-    raw = RawTables(spark, raw_dir)
-    inserted = load_dimensions(spark, raw, warehouse_dir)
-    inserted["fact_orders"] = load_fact(spark, raw, warehouse_dir)
+    inserted = load_warehouse(spark, RawTables(spark, raw_dir, fmt), warehouse_dir, calendar)
     stored = Warehouse.load(spark, warehouse_dir)
-    inserted.update(refresh_gold(spark, stored.star(), warehouse_dir))
+    inserted.update(refresh_gold(spark, stored.star, warehouse_dir))
     overwrite_table(audits.fact_audit_from(stored.fact_orders), warehouse_dir, "audit_fact")
     overwrite_table(audits.orphan_audit_from(stored), warehouse_dir, "audit_orphans")
     totals = {r["table_name"]: r["row_count"]
@@ -153,45 +94,35 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str) ->
         REFRESH_SCHEMA)
 
 
-#: Warehouse folders refreshed in this process, per Spark application and raw folder.
-_REFRESHED: dict[tuple[str, str], str] = {}
-
-
 def warehouse_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh a warehouse from ``raw_dir``.
-
-    Without ``warehouse_dir`` the first call for a raw folder fills a new folder under the
-    checkpoint root, which later jobs of the same application (such as
-    :func:`table_row_counts`) read; further calls refresh a new folder each.
-    """
-    if warehouse_dir is None:
-        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
-        warehouse_dir = scratch_folder(spark, "warehouse")
-        if key not in _REFRESHED:
-            result = refresh_warehouse(spark, raw_dir, warehouse_dir)
-            _REFRESHED[key] = warehouse_dir
-            return result
-    return refresh_warehouse(spark, raw_dir, warehouse_dir)
+    """Refresh a warehouse from ``raw_dir``; without ``warehouse_dir``, a new one on scratch."""
+    return refresh_warehouse(spark, raw_dir, warehouse_dir or scratch_folder(spark, "warehouse"))
 
 
 def gold_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the gold tables from the star view of ``raw_dir``; rows written per table."""
     target = warehouse_dir or scratch_folder(spark, "gold")
-    counts = refresh_gold(spark, warehouse_for(spark, raw_dir).star(), target)
+    counts = refresh_gold(spark, warehouse_for(spark, raw_dir).star, target)
     return spark.createDataFrame(list(counts.items()), COUNT_SCHEMA)
 
 
 def table_row_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rows and columns of every warehouse and gold table after a refresh from ``raw_dir``
-    (the warehouse this application already refreshed from it, else a new refresh)."""
+    """Rows and columns of every warehouse and gold table; without ``warehouse_dir``, of a new
+    warehouse refreshed from ``raw_dir``."""
     if warehouse_dir is None:
-        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
-        if key not in _REFRESHED:
-            warehouse_refresh(spark, raw_dir)
-        warehouse_dir = _REFRESHED[key]
+        warehouse_dir = scratch_folder(spark, "warehouse")
+        refresh_warehouse(spark, raw_dir, warehouse_dir)
     return table_counts(spark, warehouse_dir)
 
 
+def register_views(spark: SparkSession, warehouse_dir: str) -> None:
+    """Name the stored tables, so that SQL text can query them as ``fact_orders`` and so on."""
+    for name in WAREHOUSE_TABLES + GOLD_TABLES:
+        table = read_stored(spark, warehouse_dir, name)
+        if table is not None:
+            table.createOrReplaceTempView(name)
+
+
 #: Master columns returned after the CSV round trip.
 EXPORT_CHECK_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price",
                         "freight_value", "delivery_days", "is_late"]

@@ -23,13 +23,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    multiline: bool | None = None) -> DataFrame:
     """Read one CSV export with a declared schema; NA tokens become NULL.
 
+    Columns are found by their header, in any order; unknown ones are ignored, and a value
+    that does not fit its column's type is NULL.
     White space inside fields is kept, quoted fields may span lines when ``multiline`` is
     on, and a leading byte-order mark is dropped by the UTF-8 reader.
     """
     if multiline is None:
         multiline = any(path.rstrip("/").endswith(f"{t}.csv") for t in MULTILINE_TABLES)
-    return (spark.read.schema(schema)
-            .option("header", True)
+    text = (spark.read.option("header", True)
             .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
@@ -37,8 +38,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
             .csv(path))
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ import random
 import pandas as pd
 import pytest
 
-from shopstar.operators import (balanced_prefix_bucket, keep_first, log_bucket,
+from shopstar.operators import (exact_medians, keep_first, log_bucket,
                                 ntile_bucket_sql, number_rows, prefix_bucket,
                                 quantile_bucket_sql)
 
@@ -82,12 +82,17 @@ def test_keep_first_prefers_order_and_survives_hot_keys(spark):
     assert got == {"k": (0, 0.0), "other": (1, 2.0)}
 
 
-def test_prefix_buckets_only_for_evenly_spread_ids(spark):
-    rnd = random.Random(5)
-    even = spark.createDataFrame([(f"{rnd.getrandbits(64):016x}",) for _ in range(4000)], "id string")
-    assert balanced_prefix_bucket(even, "id") is not None
+def test_ids_with_a_common_prefix_are_numbered_in_order(spark):
     # Made-up ids sharing a long prefix, as some source systems issue them.
     skewed = spark.createDataFrame([(f"CUST{i:08d}",) for i in range(4000)], "id string")
-    assert balanced_prefix_bucket(skewed, "id") is None
-    numbered = number_rows(skewed, ["id"], bucket=balanced_prefix_bucket(skewed, "id"), ranges=4)
+    numbered = number_rows(skewed, ["id"], ranges=4)
     assert [r.position for r in numbered.orderBy("id").collect()] == list(range(1, 4001))
+
+
+def test_medians_take_the_mean_of_the_two_middle_values(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (10.0, None), (2.0, -3.0), (4.0, 7.0), (2.0, None)],
+                               "a double, b double").union(
+        spark.createDataFrame([(9.0, None)], "a double, b double"))
+    # a: 1 2 2 4 9 10; b: -3 5 7.
+    assert exact_medians(df, ["a", "b"]) == {"a": 3.0, "b": 5.0}
+    assert exact_medians(df.where("a > 100"), ["a"]) == {"a": None}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shopstar.operators.storage import insert_if_absent, read_stored
 from shopstar.plans import approx, audits, star
-from shopstar.plans.star import Warehouse
-from shopstar.plans.warehouse import load_dimensions, refresh_warehouse, table_counts
+from shopstar.plans.star import Warehouse, warehouse_for
+from shopstar.plans.load import load_dimensions
+from shopstar.plans.warehouse import refresh_warehouse, table_counts
 from shopstar.schemas import RAW_SCHEMAS
 from shopstar.sources.csv_io import read_csv_table
 from shopstar.sources.raw import RawTables
@@ -50,7 +51,7 @@ def test_refresh_is_idempotent_and_restartable(spark, tiny):
 
 
 def test_orphan_audit_counts_unknown_keys(spark, tiny):
-    wh = Warehouse.build(spark, tiny)
+    wh = warehouse_for(spark, tiny)
     sellers = wh.dim_sellers.where(F.col("seller_key") != F.lit(1))
     broken = Warehouse(wh.dim_date, wh.dim_customers, wh.dim_products, sellers, wh.fact_orders)
     result = audits.orphan_audit_from(broken).first()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstar.plans import dimensions, master, star
+from shopstar.plans import dimensions, load, master, star
 from shopstar.plans.warehouse_sql import with_warehouse
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -10,9 +10,9 @@ from tests.conftest import duck_for
 
 @pytest.mark.parametrize("table, build", [
     ("master", master.master_orders),
-    ("dim_customers", dimensions.dim_customers),
-    ("dim_products", dimensions.dim_products),
-    ("dim_sellers", dimensions.dim_sellers),
+    ("dim_customers", load.dim_customers),
+    ("dim_products", load.dim_products),
+    ("dim_sellers", load.dim_sellers),
     ("dim_date", dimensions.dim_date),
     ("fact", star.fact_orders),
     ("star", star.star_view),
