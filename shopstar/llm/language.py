@@ -119,11 +119,13 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     if not len(scores):
         return np.zeros(0, np.int64)
     best = int(scores.sum(axis=0).argmax())
-    # Leaving the best language costs a switch per stretch, so it can pay only if some stretch
-    # of words favours one other language by more than the penalty.
+    # Any other path pays a switch for each stretch outside the best language, or for all but
+    # one if it never enters it.  It can win only if one stretch favours another language by
+    # more than the penalty, or a stretch at the start and one at the end do so together.
     ahead = np.cumsum(scores - scores[:, best : best + 1], axis=0)
     lowest = np.minimum(np.minimum.accumulate(ahead, axis=0), 0)
-    if (ahead - lowest).max() <= penalty:
+    ends = ahead.max() + (ahead[-1] - lowest[-1]).max()
+    if max(ends, (ahead - lowest).max()) <= penalty:
         return np.full(len(scores), best)
     total = scores[0].tolist()
     stay = np.empty(scores.shape, bool)
