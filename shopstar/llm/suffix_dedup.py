@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstar.llm.batches import row_key, run_starts
 
@@ -246,7 +247,7 @@ def _remove_ranges(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         for name, value in zip(out, (len(data), len(data) - len(kept), spans, kept)):
             out[name].append(value)
     return pa.table({
-        "doc_id": documents.column("doc_id"), "key": documents.column("key"),
+        **{name: documents.column(name) for name in ("doc_id", "key", "others")},
         **{name: pa.array(out[name], pa.int64()) for name in ("n_bytes", "n_removed", "n_spans")},
         "kept": pa.array(out["kept"], pa.binary())})
 
@@ -257,11 +258,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Returns ``doc_id``, ``key`` (a hash of id and text, to match rows whose id repeats),
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the other
     bytes).  ``width`` is from 24 to 135.  A NULL text is empty.  Rows with equal ids never remove
-    from each other, and rows whose id is NULL stay whole and remove nothing.  Only ``doc_id``
-    (an integer) and ``text`` are read.
+    from each other, and rows whose id is NULL stay whole and remove nothing.  ``doc_id`` is an
+    integer.  ``others`` holds the row's columns besides ``text``, as they were.
     """
     data = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+                       F.coalesce("text", F.lit("")).cast("binary").alias("data"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
     size = data.agg(F.sum(F.length("data"))).first()[0] or 0
     parts = int(size // GROUP_BYTES) + 1
     anchor_parts = parts // 4 + 1
@@ -273,7 +275,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     ranges = pieces.groupBy("part").applyInArrow(_repeated_ranges(width, parts), _PACKED)
     return grouped.cogroup(ranges.groupBy("part")).applyInArrow(
         _remove_ranges,
-        "doc_id long, key long, n_bytes long, n_removed long, n_spans long, kept binary")
+        T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("key", T.LongType()),
+                      data.schema["others"],
+                      *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
+                      T.StructField("kept", T.BinaryType())]))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

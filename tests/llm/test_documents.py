@@ -52,7 +52,7 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
                 cut.update(range(at, at + 50))
         want.add((i, len(data), len(cut), sum(c - 1 not in cut for c in cut),
                   bytes(b for at, b in enumerate(data) if at not in cut)))
-    found = remove_repeats(corpus(spark, texts, ids)).drop("key").collect()
+    found = remove_repeats(corpus(spark, texts, ids)).drop("key", "others").collect()
     assert {(*row[:4], bytes(row.kept)) for row in found} == want and len(found) == 60
 
 
