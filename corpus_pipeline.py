@@ -23,6 +23,7 @@ from shopstar.session import scratch_folder
 LEAST_LANGUAGE_SHARE = 0.5
 
 _KEY = "_row_key"
+_TEXT = "_text_is_null"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -63,15 +64,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
     Characters of which only a part was repeated go too.  ``n_chars`` follows the new text.
     """
-    cleaned = (remove_repeats(docs).where("n_bytes = 0 OR n_removed < n_bytes")
-               .select(F.col("key").alias(_KEY), F.when(F.col("n_removed") > 0, F.replace(
-                   F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-                   .alias("_cut")).dropDuplicates([_KEY]))
-    joined = _keyed(docs).join(cleaned, _KEY).withColumn("text", F.coalesce("_cut", "text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        joined = joined.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    cleaned = remove_repeats(docs.withColumn(_TEXT, F.when(F.col("text").isNull(), F.lit(True))))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
+    text = F.when(F.col(f"others.{_TEXT}"), None).otherwise(text)
+    columns = {c: F.col(f"others.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
+    if "n_chars" in columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(columns["n_chars"])
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return (cleaned.where("n_bytes = 0 OR n_removed < n_bytes")
+                   .select(*[columns[c].alias(c) for c in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
