@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import argparse
 
-from shopstar.plans import (analytics, approx, audits, cleaning_queries, gold, insights, load,
+from shopstar.plans import (analytics, approx, audits, breakdowns, cleaning_queries, gold, insights, load,
                             master, reports, star, warehouse)
 from shopstar.sources import raw
 
-MODULES = [reports, gold, analytics, insights, cleaning_queries, audits, approx, star, load, master, raw]
+MODULES = [reports, breakdowns, gold, analytics, insights, cleaning_queries, audits, approx, star, load, master, raw]
 
 
 def find_job(name: str):
