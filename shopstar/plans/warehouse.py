@@ -115,6 +115,34 @@ def table_row_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | Non
     return table_counts(spark, warehouse_dir)
 
 
+def sales_by_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Stored fact rows and their revenue per year of purchase."""
+    return (read_stored(spark, warehouse_dir, "fact_orders")
+            .groupBy(F.expr("CAST(date_key DIV 10000 AS INT)").alias("year"))
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("total_revenue").alias("revenue")))
+
+
+def calendar_extension(spark: SparkSession, raw_dir: str, first_year: int = 2015,
+                       last_year: int = 2019) -> DataFrame:
+    """Load a warehouse with the default calendar, extend it to whole years and load again.
+
+    Returns, per year, the calendar's days, the fact rows before and after, and the revenue
+    after.  The second load adds missing days and sales only, and rewrites the gold tables.
+    """
+    folder = scratch_folder(spark, "warehouse")
+    refresh_warehouse(spark, raw_dir, folder)
+    overwrite_table(sales_by_year(spark, folder), folder, "sales_before")
+    refresh_warehouse(spark, raw_dir, folder,
+                      calendar=(dt.date(first_year, 1, 1), dt.date(last_year, 12, 31)))
+    days = (read_stored(spark, folder, "dim_date").where(F.col("year").between(first_year, last_year))
+            .groupBy("year").agg(F.count(F.lit(1)).cast("int").alias("calendar_days")))
+    before = read_stored(spark, folder, "sales_before").selectExpr("year", "items AS items_before")
+    return (days.join(before, "year", "left").join(sales_by_year(spark, folder), "year", "left")
+            .selectExpr("year", "calendar_days", "coalesce(items_before, 0) AS items_before",
+                        "coalesce(items, 0) AS items_after",
+                        "CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS revenue_after"))
+
+
 def register_views(spark: SparkSession, warehouse_dir: str) -> None:
     """Name the stored tables, so that SQL text can query them as ``fact_orders`` and so on."""
     for name in WAREHOUSE_TABLES + GOLD_TABLES:
