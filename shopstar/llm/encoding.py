@@ -16,7 +16,7 @@ import numpy as np
 END_ID = 2
 #: Words remembered per Python worker since the last clearing.  Words used since the one before
 #: it are carried over; the others are encoded anew when they come again.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 
 _SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B))
@@ -37,18 +37,22 @@ _PARTS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[!-&(-/:-
 #: Byte-level vocabularies write bytes that are no visible Latin-1 characters from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _VISIBLE = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
+_SPACE, _LINE_BREAK = chr(_VISIBLE[ord(" ")]), chr(_VISIBLE[ord("\n")])
 
 
 class _Words(dict):
     """Ids of words as they stand after a space, found when first asked for."""
 
-    def __init__(self, tokenizer, parts: dict[str, bytes], earlier: dict[str, bytes]):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self.parts, self._earlier = parts, earlier
+    def __init__(self, tokenizer, id_bytes: list[bytes], earlier: dict[str, bytes]):
+        self._tokenizer, self._model, self._id_bytes = tokenizer, tokenizer.model, id_bytes
+        self.parts, self._earlier = {}, earlier
 
     def __missing__(self, word: str) -> bytes:
         ids = self._earlier.get(word)
-        if ids is None:
+        if ids is None and word.isascii() and word.isalpha():
+            part = " " + word
+            ids = self.parts.get(part) or self._part(part)
+        elif ids is None:
             parts = _PARTS.findall(word)
             known = (parts and parts[0] != "\n" and parts[-1] != "\n" and "\n\n" not in word
                      and sum(map(len, parts)) == len(word))
@@ -62,8 +66,12 @@ class _Words(dict):
         return ids
 
     def _part(self, part: str) -> bytes:
-        tokens = self._model.tokenize(part.encode().decode("latin-1").translate(_VISIBLE))
-        ids = self.parts[part] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        if part.isascii():
+            symbols = part.replace(" ", _SPACE).replace("\n", _LINE_BREAK)
+        else:
+            symbols = part.encode().decode("latin-1").translate(_VISIBLE)
+        id_bytes = self._id_bytes
+        ids = self.parts[part] = b"".join([id_bytes[token.id] for token in self._model.tokenize(symbols)])
         return ids
 
 
@@ -76,12 +84,13 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._words = _Words(self._tokenizer, {}, {})
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        self._words = _Words(self._tokenizer, self._id_bytes, {})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._words) + len(self._words.parts) > MAX_WORDS:
             earlier = dict(self._words)
-            self._words = _Words(self._tokenizer, {}, earlier)
+            self._words = _Words(self._tokenizer, self._id_bytes, earlier)
         find = self._words.__getitem__
         found = []
         for text in texts:
