@@ -3,6 +3,7 @@
 Each word is scored by character n-grams per language.  The word's script narrows the
 languages it can belong to.  Viterbi then labels the words of a text: it follows the scores but
 pays a penalty for each switch, so that only real changes of language start a new span.
+Words that no learned language is written in, or stretches that fit theirs badly, count for none.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ DOCS_PER_LANGUAGE = 600
 SWITCH_PENALTY = 12.0
 #: A single word says this much at most, as a difference of log probabilities.
 WORD_LIMIT = 6.0
+#: How much less likely an n-gram may be on average than in the language's own texts, as a
+#: difference of log probabilities.
+FIT_MARGIN = 3.0
 MAX_WORDS = 400_000
 
 #: First code points of Unicode script ranges, with the script that begins there.
@@ -71,15 +75,22 @@ class LanguageModel:
         seen = np.array([[counts[gram] for counts in grams] for gram in self._rows]).reshape(len(self._rows), size)
         smoothed = np.concatenate([seen + 0.5, np.full((1, size), 0.5)])
         self._scores = np.log(smoothed / (seen.sum(axis=0) + 0.5 * len(smoothed)))
+        #: Mean score of an n-gram below which a text speaks against each language.
+        self._least = (seen * self._scores[:-1]).sum(axis=0) / np.maximum(seen.sum(axis=0), 1) - FIT_MARGIN
         letters = sum(scripts.values(), np.zeros(size))
         #: Languages with at least a hundredth of their letters in a script.
         self._candidates = {name: found >= 0.01 * letters for name, found in scripts.items()}
         self._known: dict[str, int] = {}
         self._table = np.zeros((0, size))
+        self._fits = np.zeros((0, size))
         self._letters = np.zeros(0, np.int64)
 
-    def _score(self, words: list[str]) -> np.ndarray:
-        """Scores relative to the best language; all zero where the script is unknown."""
+    def _score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores relative to the best language, and how well each word fits each language.
+
+        Scores are all zero where the script is unknown.  Fits are negative for words unlike the
+        language's own, and NaN where it isn't written in the word's script.
+        """
         find, unknown = self._rows.get, len(self._rows)
         grams = [_grams(word) for word in words]
         rows = np.array([find(gram, unknown) for found in grams for gram in found])
@@ -87,31 +98,35 @@ class LanguageModel:
         scores = np.add.reduceat(self._scores[rows], starts, axis=0)
         none = np.zeros(len(self.languages), bool)
         candidates = np.array([self._candidates.get(script_of(word), none) for word in words])
+        fits = np.where(candidates, scores - np.array([*map(len, grams)])[:, None] * self._least, np.nan)
         scores = np.where(candidates, scores, -np.inf)
         known = candidates.any(axis=1, keepdims=True)
         best = np.where(known, scores.max(axis=1, keepdims=True), 0)
-        return np.where(known, np.maximum(scores - best, -WORD_LIMIT), 0.0)
+        return np.where(known, np.maximum(scores - best, -WORD_LIMIT), 0.0), fits
 
     def _look_up(self, rows: list[list[str]]) -> None:
         words = set().union(*rows)
         missing = words.difference(self._known)
         if len(self._known) + len(missing) > MAX_WORDS:
             self._known, missing = {}, words
-            self._table, self._letters = self._table[:0], self._letters[:0]
+            self._table, self._fits, self._letters = self._table[:0], self._fits[:0], self._letters[:0]
         if missing:
             missing = list(missing)
             self._known.update(zip(missing, range(len(self._known), len(self._known) + len(missing))))
-            self._table = np.concatenate([self._table, self._score(missing)])
+            scores, fits = self._score(missing)
+            self._table = np.concatenate([self._table, scores])
+            self._fits = np.concatenate([self._fits, fits])
             letters = [sum(map(str.isalpha, word)) for word in missing]
             self._letters = np.concatenate([self._letters, np.array(letters, np.int64)])
 
-    def spans(self, rows: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, the language number of every word and the words' counts of letters."""
+    def spans(self, rows: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text, every word's language number, its letters, and whether it fits the language."""
         self._look_up(rows)
         find = self._known.__getitem__
         for words in rows:
             chosen = np.fromiter(map(find, words), np.int64, len(words))
-            yield label_words(self._table[chosen], SWITCH_PENALTY), self._letters[chosen]
+            path = label_words(self._table[chosen], SWITCH_PENALTY)
+            yield path, self._letters[chosen], fitting_words(self._fits[chosen, path], SWITCH_PENALTY)
 
 
 def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -142,6 +157,18 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
+def fitting_words(fits: np.ndarray, penalty: float) -> np.ndarray:
+    """Which words fit their language: all but NaN ones and stretches that speak clearly against it."""
+    written = ~np.isnan(fits)
+    fits = np.where(written, fits, 0.0)
+    if np.minimum(fits, 0).sum() >= -penalty:
+        return written
+    # The row in front makes a text fit unless the words outweigh a switch.
+    choices = np.zeros((len(fits) + 1, 2))
+    choices[0, 0], choices[1:, 0] = penalty, fits
+    return written & (label_words(choices, penalty)[1:] == 0)
+
+
 def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on a bounded sample of (``doc_id``, ``text``, ``lang``), chosen by a hash."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -155,9 +182,11 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every document.
 
-    ``lang_pred`` has the most letters in the text, and ``score`` is its share of them.
-    ``spans`` lists (language, first word, words).  Texts without letters, NULL included, are
-    ``und`` with score 0.  A text wholly in unknown scripts gets a learned language and score 0.
+    ``lang_pred`` has the most letters in the text, and ``score`` is its share of them.  Letters
+    in scripts the language isn't written in, and in stretches unlike its own texts, count for no
+    language.  ``spans`` lists (language, first word, words).  Texts without letters, NULL
+    included, are ``und`` with score 0.  A text that fits no language gets the nearest learned one
+    and score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("lang", pa.string()), ("first", pa.int32()), ("words", pa.int32())])
@@ -168,15 +197,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in slices(batches):
             labels, scores, spans = [], [], []
             rows = [_WORD.findall(text.lower()) for text in texts(batch)]
-            for path, letters in model.spans(rows):
+            for path, letters, fitting in model.spans(rows):
                 total = int(letters.sum())
                 if not total or not names:
                     labels.append(UNDETERMINED)
                     scores.append(0.0)
                     spans.append([])
                     continue
-                share = np.bincount(path, letters, len(names)) / total
-                labels.append(names[int(share.argmax())])
+                share = np.bincount(path, letters * fitting, len(names)) / total
+                nearest = share if share.any() else np.bincount(path, letters, len(names))
+                labels.append(names[int(nearest.argmax())])
                 scores.append(float(share.max()))
                 starts = np.flatnonzero(np.concatenate(([True], path[1:] != path[:-1])))
                 sizes = np.diff(np.append(starts, len(path)))

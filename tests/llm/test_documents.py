@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from shopstar.llm.decontaminate import find_benchmark_text
 from shopstar.llm.encoding import byte_bpe_file, word_encoder
 from shopstar.llm.importance import gram_counts, importance_weights, resample, top_threshold
@@ -185,6 +186,21 @@ def test_languages_and_their_spans(spark):
     assert found[5].lang_pred in ("en", "de")
 
 
+def test_texts_in_no_learned_language_score_low(spark):
+    english = "the house and the garden with some other things that were there"
+    german = "das haus und der garten mit einigen anderen dingen die dort waren"
+    docs = corpus(spark, [f"{english} " * 40] * 6).union(
+        corpus(spark, [f"{german} " * 40] * 6, range(6, 12)).withColumn("lang", F.lit("de")))
+    # Letter junk made up for the test.
+    texts = [english, "дом и сад", "το σπίτι", "房子 和 花园", "xkqj zvwp qqzx jkvb wxyz", f"{english} дом", "then"]
+    found = {row.doc_id: row for row in identify_languages(corpus(spark, texts), learn_languages(docs)).collect()}
+    assert [found[i].score for i in (0, 1, 2, 3, 4, 6)] == [1, 0, 0, 0, 0, 1]
+    assert found[5].lang_pred == "en" and 0.9 < found[5].score < 1
+    mixed = docs.union(corpus(spark, texts[1:5], range(20, 24)).withColumn("lang", F.lit(None).cast("string")))
+    kept = keep_known_languages(spark, mixed, "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(12))
+
+
 def test_word_labels_are_the_best_path():
     rnd = np.random.default_rng(9)
     for _ in range(200):
