@@ -2,7 +2,8 @@
 
 The vocabulary's pre-tokenizer never joins a space to the character before it, so the ids of
 a text are the ids of its space-separated words, one after the other.  Words repeat far more
-often than texts do: each task encodes a word once and looks it up afterwards.
+often than texts do: each task encodes a word once and looks it up afterwards.  Added tokens, such as
+an end-of-text mark, are cut out before words are: texts that hold one are encoded whole.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._words = _Words(self._tokenizer, self._id_bytes, {})
 
@@ -94,6 +95,10 @@ class WordEncoder:
         find = self._words.__getitem__
         found = []
         for text in texts:
+            if any(token in text for token in self._added):
+                whole = self._tokenizer.encode(text, add_special_tokens=False).ids
+                found.append(np.array(whole, "<u4").tobytes())
+                continue
             first, *others = _words(text)
             start = self._tokenizer.encode(first, add_special_tokens=False).ids
             found.append(np.array(start, "<u4").tobytes() + b"".join(map(find, others)))

@@ -33,7 +33,6 @@ def lower(text):
 
 def exact_ids(texts):
     tokenizer = Tokenizer.from_file(byte_bpe_file())
-    tokenizer.encode_special_tokens = True
     return [found.ids for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -104,9 +103,10 @@ def test_benchmark_passages_are_found_word_by_word(spark):
 def test_word_by_word_ids_equal_whole_texts():
     rnd = random.Random(4)
     texts = ["".join(rnd.choice("ab  \n\n\t\xa0é!1's$.ß 中_×\x1c") for _ in range(rnd.randint(0, 30)))
-             for _ in range(3000)] + ["a <|endoftext|> b"]
+             for _ in range(3000)] + ["a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|>\n b <|endoftext| >"]
     found = word_encoder(byte_bpe_file()).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == exact_ids(texts)
+    assert np.frombuffer(found[3000], "<u4").tolist() == [64, 220, 50256, 275]
 
 
 def test_token_files_give_back_all_ids_in_order(spark, scratch_dir):
