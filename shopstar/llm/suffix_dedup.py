@@ -6,6 +6,9 @@ document with a smaller ``doc_id``.  The work is dealt out so that equal strings
 1. Every string of ``width`` bytes has an anchor, the ``ANCHOR`` bytes in it with the smallest
    hash.  Equal strings have equal anchors, and neighbouring strings mostly share one.
 2. Anchors that occur in one document only are set aside; no repeated string holds them.
+   Each group of documents reports an anchor once, however many of its documents hold it.
+   Where very many documents hold one, its strings are dealt out singly, by their own bytes, and
+   each group sends a string once, for its smallest document; the group's others repeat it.
 3. The pieces of text around the remaining anchors are dealt out by anchor.  Each task sorts
    the suffixes of all its pieces column by column: each round inserts one symbol per piece in
    front of the suffixes sorted so far, the multi-string form of Burrows-Wheeler construction.
@@ -32,11 +35,15 @@ WIDTH = 50
 ANCHOR = 16
 #: Text per group of documents and per bucket of anchors, in bytes.
 GROUP_BYTES = 8 << 20
+#: Strings around anchors that occur more often than this are dealt out singly.
+MOST_HOLDERS = 2000
 
-_SEEN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i8")])
-_SHARED = np.dtype([("key", "<i8"), ("anchor", "<u8")])
+_SEEN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("several", "u1"), ("holders", "<i4"), ("group", "<i4")])
+_SHARED = np.dtype([("anchor", "<u8"), ("crowded", "u1")])
 _RANGE = np.dtype([("key", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _PACKED = "part int, packed binary"
+#: ``home`` is the group of documents that finished ranges belong to, NULL for pieces.
+_PIECES = "part int, packed binary, home int"
 
 
 def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -121,33 +128,46 @@ def _rows_of(sorted_keys: np.ndarray, key: int) -> tuple[int, int]:
 
 
 def _emit_anchors(width: int, parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc, key, data in _keyed(batch):
-                if len(data) >= width:
-                    anchors = _anchors(data, width)[0]
-                    rows = np.empty(len(anchors), _SEEN)
-                    rows["anchor"], rows["doc"], rows["key"] = anchors, doc, key
-                    found.append(rows)
-            if found:
-                rows = np.concatenate(found)
-                yield _pack(_part(rows["anchor"], parts), rows)
+    """Each anchor of a group of documents once, with its smallest document."""
+    def run(documents: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for doc, _, data in _keyed(documents):
+            if len(data) >= width:
+                anchors = _anchors(data, width)[0]
+                found.append((anchors, np.full(len(anchors), doc)))
+        anchors, docs = map(np.concatenate, zip(*found))
+        if not len(anchors):
+            return pa.Table.from_batches([_pack(np.zeros(0, np.int64), np.zeros(0, _SEEN))])
+        order = np.argsort(anchors, kind="stable")
+        starts = run_starts(anchors[order])
+        rows = np.empty(len(starts), _SEEN)
+        rows["anchor"], rows["doc"] = anchors[order[starts]], np.minimum.reduceat(docs[order], starts)
+        rows["several"] = np.maximum.reduceat(docs[order], starts) > rows["doc"]
+        rows["holders"] = np.diff(np.append(starts, len(order)))
+        rows["group"] = documents.column("part")[0].as_py()
+        # In the order of the documents, equal ids stand together and pack well.
+        rows = rows[np.argsort(order[starts])]
+        return pa.Table.from_batches([_pack(_part(rows["anchor"], parts), rows)])
     return run
 
 
-def _shared_anchors(parts: int):
+def _shared_anchors(most_holders: int):
     """Anchors that several documents hold, returned to the documents' groups."""
     def run(group: pa.Table) -> pa.Table:
         seen = _unpack(group.column("packed"), _SEEN)
         seen = seen[np.argsort(seen["anchor"])]
+        if not len(seen):
+            return pa.Table.from_batches([_pack(np.zeros(0, np.int64), np.zeros(0, _SHARED))])
         starts = run_starts(seen["anchor"])
         sizes = np.diff(np.append(starts, len(seen)))
-        several = (np.maximum.reduceat(seen["doc"], starts) > np.minimum.reduceat(seen["doc"], starts))
-        seen = seen[np.repeat(several, sizes)]
+        docs = seen["doc"]
+        several = ((np.maximum.reduceat(docs, starts) > np.minimum.reduceat(docs, starts))
+                   | (np.maximum.reduceat(seen["several"], starts) > 0))
+        crowded = np.add.reduceat(seen["holders"].astype(np.int64), starts) > most_holders
         rows = np.empty(len(seen), _SHARED)
-        rows["key"], rows["anchor"] = seen["key"], seen["anchor"]
-        return pa.Table.from_batches([_pack(seen["key"] % parts, rows)])
+        rows["anchor"], rows["crowded"] = seen["anchor"], np.repeat(crowded, sizes)
+        chosen = np.repeat(several, sizes)
+        return pa.Table.from_batches([_pack(seen["group"][chosen], rows[chosen])])
     return run
 
 
@@ -157,21 +177,70 @@ def _piece_type(width: int) -> np.dtype:
                      ("first", "u1"), ("last", "u1"), ("bytes", "u1", (2 * reach + ANCHOR,))])
 
 
+def _single_strings(pieces: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of one string each, once per distinct string, with hashes to deal them out by.
+
+    They stand for the smallest document with the string.  The third result holds the ranges
+    of the other documents, which repeat it.
+    """
+    hashes, singles, ranges = [], [], []
+    reach = width - ANCHOR
+    factors = np.random.default_rng(0).integers(1, 1 << 63, width, np.uint64) | np.uint64(1)
+    for column in range(reach + 1):
+        rows = pieces[(pieces["first"] <= column) & (column <= pieces["last"])]
+        if not len(rows):
+            continue
+        strings = rows["bytes"][:, column : column + width]
+        hashed = np.full(len(rows), column, np.uint64)
+        for at, factor in enumerate(factors):
+            hashed += (strings[:, at] + np.uint64(1)) * factor
+        hashed ^= hashed >> np.uint64(32)
+        order = np.lexsort((rows["doc"], hashed))
+        rows, strings, hashed = rows[order], strings[order], hashed[order]
+        new = np.flatnonzero(np.concatenate(([True], (strings[1:] != strings[:-1]).any(axis=1))))
+        repeats = rows["doc"] > np.repeat(rows["doc"][new], np.diff(np.append(new, len(rows))))
+        again = np.empty(np.count_nonzero(repeats), _RANGE)
+        again["key"] = rows["key"][repeats]
+        again["start"] = rows["place"][repeats] - reach + column
+        again["end"] = again["start"] + width
+        ranges.append(again)
+        single = rows[~repeats]
+        single["first"] = single["last"] = column
+        single["bytes"][:, :column] = 0
+        single["bytes"][:, column + width :] = 0
+        singles.append(single)
+        hashes.append(hashed[~repeats])
+    return np.concatenate(hashes), np.concatenate(singles), _joined(np.concatenate(ranges))
+
+
+def _joined(ranges: np.ndarray) -> np.ndarray:
+    """Ranges of equal length, those that touch or overlap in one row made one."""
+    if not len(ranges):
+        return ranges
+    ranges = ranges[np.lexsort((ranges["start"], ranges["key"]))]
+    apart = (ranges["key"][1:] != ranges["key"][:-1]) | (ranges["start"][1:] > ranges["end"][:-1])
+    joined = ranges[np.concatenate(([True], apart))]
+    joined["end"] = ranges["end"][np.concatenate((apart, [True]))]
+    return joined
+
+
 def _cut_pieces(width: int, parts: int):
-    """The text around each shared anchor, dealt out by anchor."""
+    """The text around each shared anchor, dealt out by anchor or, where crowded, by string."""
     kind, reach = _piece_type(width), width - ANCHOR
 
     def run(documents: pa.Table, anchors_of: pa.Table) -> pa.Table:
         shared = _unpack(anchors_of.column("packed"), _SHARED)
-        shared = shared[np.argsort(shared["key"], kind="stable")]
-        found = []
+        shared = shared[np.argsort(shared["anchor"])]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, kind))]
         for doc, key, data in _keyed(documents):
-            low, high = _rows_of(shared["key"], key)
-            if low == high:
+            if len(data) < width or not len(shared):
                 continue
             anchors, at, first, last = _anchors(data, width)
-            chosen = np.isin(anchors, shared["anchor"][low:high])
-            anchors, at, first, last = (x[chosen] for x in (anchors, at, first, last))
+            near = np.minimum(np.searchsorted(shared["anchor"], anchors), len(shared) - 1)
+            chosen = shared["anchor"][near] == anchors
+            anchors, at, first, last, near = (x[chosen] for x in (anchors, at, first, last, near))
+            if not len(at):
+                continue
             rows = np.empty(len(at), kind)
             rows["doc"], rows["key"], rows["place"] = doc, key, at
             rows["first"], rows["last"] = first - at + reach, last - at + reach
@@ -180,11 +249,19 @@ def _cut_pieces(width: int, parts: int):
             columns = np.arange(2 * reach + ANCHOR)
             outside = (columns < rows["first"][:, None]) | (columns >= rows["last"][:, None] + width)
             rows["bytes"][outside] = 0
-            found.append((anchors, rows))
-        if not found:
-            return pa.Table.from_batches([_pack(np.zeros(0, np.int64), np.zeros(0, kind))])
-        anchors, rows = map(np.concatenate, zip(*found))
-        return pa.Table.from_batches([_pack(_part(anchors, parts), rows)])
+            found.append((anchors, shared["crowded"][near] > 0, rows))
+        dealt, crowded, rows = map(np.concatenate, zip(*found))
+        ranges = np.zeros(0, _RANGE)
+        if crowded.any():
+            hashes, singles, ranges = _single_strings(rows[crowded], width)
+            dealt, rows = np.append(dealt[~crowded], hashes), np.append(rows[~crowded], singles)
+        packed = [_pack(_part(dealt, parts), rows)]
+        homes = [pa.nulls(packed[0].num_rows, pa.int32())]
+        if len(ranges):
+            home = documents.column("part")[0].as_py()
+            packed.append(_pack(np.full(len(ranges), home), ranges))
+            homes.append(pa.array([home], pa.int32()))
+        return pa.Table.from_batches(packed).append_column("home", pa.chunked_array(homes))
     return run
 
 
@@ -217,7 +294,8 @@ def _repeated_ranges(width: int, parts: int):
     kind, reach = _piece_type(width), width - ANCHOR
 
     def run(group: pa.Table) -> pa.Table:
-        pieces = _unpack(group.column("packed"), kind)
+        finished = group.filter(group.column("home").is_valid())
+        pieces = _unpack(group.filter(group.column("home").is_null()).column("packed"), kind)
         repeated = np.pad(repeated_strings(pieces, width), ((0, 0), (1, 1)))
         rows, begin = np.nonzero(repeated[:, 1:] & ~repeated[:, :-1])
         _, end = np.nonzero(repeated[:, :-1] & ~repeated[:, 1:])
@@ -225,7 +303,9 @@ def _repeated_ranges(width: int, parts: int):
         ranges["key"] = pieces["key"][rows]
         ranges["start"] = pieces["place"][rows] - reach + begin
         ranges["end"] = pieces["place"][rows] - reach + end - 1 + width
-        return pa.Table.from_batches([_pack(ranges["key"] % parts, ranges)])
+        return pa.concat_tables([
+            pa.Table.from_batches([_pack(ranges["key"] % parts, ranges)]),
+            pa.table({"part": finished.column("home"), "packed": finished.column("packed")})])
     return run
 
 
@@ -252,7 +332,7 @@ def _remove_ranges(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         "kept": pa.array(out["kept"], pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, most_holders: int = MOST_HOLDERS) -> DataFrame:
     """Each document without the bytes that a document with a smaller id already has.
 
     Returns ``doc_id``, ``key`` (a hash of id and text, to match rows whose id repeats),
@@ -269,9 +349,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     anchor_parts = parts // 4 + 1
     grouped = data.withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).groupBy("part")
 
-    shared = (data.mapInArrow(_emit_anchors(width, anchor_parts), _PACKED)
-                  .groupBy("part").applyInArrow(_shared_anchors(parts), _PACKED))
-    pieces = grouped.cogroup(shared.groupBy("part")).applyInArrow(_cut_pieces(width, parts), _PACKED)
+    shared = (grouped.applyInArrow(_emit_anchors(width, anchor_parts), _PACKED)
+                     .groupBy("part").applyInArrow(_shared_anchors(most_holders), _PACKED))
+    pieces = grouped.cogroup(shared.groupBy("part")).applyInArrow(_cut_pieces(width, parts), _PIECES)
     ranges = pieces.groupBy("part").applyInArrow(_repeated_ranges(width, parts), _PACKED)
     return grouped.cogroup(ranges.groupBy("part")).applyInArrow(
         _remove_ranges,

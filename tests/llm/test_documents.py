@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from shopstar.llm.importance import gram_counts, importance_weights, resample, t
 from shopstar.llm.language import identify_languages, label_words, learn_languages
 from shopstar.llm.packing import Capacity, pack_documents, plan_fillings
 from shopstar.llm.simhash import near_duplicates
-from shopstar.llm.suffix_dedup import remove_repeats
+from shopstar.llm.suffix_dedup import (
+    _cut_pieces, _emit_anchors, _piece_type, _shared_anchors, _unpack, remove_repeats)
 from shopstar.llm.token_counts import PieceCounter, count_tokens
 from shopstar.llm.token_files import read_token_files, write_token_files
 from tests.llm.rows import corpus, made_up_texts
@@ -36,7 +38,9 @@ def exact_ids(texts):
     return [found.ids for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-def test_repeated_passages_are_cut_from_later_documents(spark):
+@pytest.mark.parametrize("most_holders", [0, 4, 2000])
+def test_repeated_passages_are_cut_from_later_documents(spark, monkeypatch, most_holders):
+    monkeypatch.setattr("shopstar.llm.suffix_dedup.GROUP_BYTES", 4000)
     texts = made_up_texts(60)
     ids = [*range(59), 58]  # the last two rows share an id
     first = {}
@@ -52,10 +56,23 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
                 cut.update(range(at, at + 50))
         want.add((i, len(data), len(cut), sum(c - 1 not in cut for c in cut),
                   bytes(b for at, b in enumerate(data) if at not in cut)))
-    found = remove_repeats(corpus(spark, texts, ids)).drop("key", "others").collect()
+    found = remove_repeats(corpus(spark, texts, ids), most_holders=most_holders).drop("key", "others").collect()
     assert {(*row[:4], bytes(row.kept)) for row in found} == want and len(found) == 60
 
 
+def test_a_group_sends_each_string_of_a_crowded_passage_once():
+    rnd = random.Random(11)
+    some = lambda size: bytes(rnd.choice(b"abcdefgh ") for _ in range(size))
+    passage = some(200)
+    docs = pa.table({"doc_id": range(300), "key": range(300), "part": pa.array([0] * 300, pa.int32()),
+                     "data": [some(60) + passage + some(60) for _ in range(300)]})
+    shared = _shared_anchors(100)(_emit_anchors(50, 1)(docs))
+    sent = _cut_pieces(50, 1)(docs, shared)
+    pieces = _unpack(sent.filter(sent.column("home").is_null()).column("packed"), _piece_type(50))
+    within = [row for row in pieces if row["bytes"].tobytes().strip(b"\0") in passage]
+    assert len(within) == 151 and {row["doc"] for row in within} == {0}
+
+
 def test_rows_without_id_neither_cut_nor_are_cut(spark):
     text = "made up words that go on for rather more than fifty bytes in all"
     found = remove_repeats(corpus(spark, [text, text, text], [None, 5, 6])).collect()
