@@ -10,9 +10,8 @@ document with a smaller ``doc_id``.  The work is dealt out so that equal strings
    Where very many documents hold one, its strings are dealt out singly, by their own bytes, and
    each group sends a string once, for its smallest document; the group's others repeat it.
 3. The pieces of text around the remaining anchors are dealt out by anchor.  Each task sorts
-   the suffixes of all its pieces column by column: each round inserts one symbol per piece in
-   front of the suffixes sorted so far, the multi-string form of Burrows-Wheeler construction.
-   Neighbours in that order with a common prefix of ``width`` bytes are the repeated strings.
+   the suffixes of all its pieces column by column from the end, a radix sort.  Neighbours in
+   that order whose first ``width`` bytes are equal are the repeated strings.
 4. The repeated ranges return to their documents and are cut out.
 
 Between steps, rows travel packed: one binary value holds what a task has for another one.
