@@ -55,17 +55,12 @@ def shingle_set(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def smallest_shingles(shingles: np.ndarray) -> np.ndarray:
-    """For each hash order, 32 bits of the shingle that comes first."""
+    """For each hash order, 32 bits of the lowest place, which name the shingle that has it."""
     lowest = np.full(ORDERS, np.iinfo(np.uint64).max)
-    first = np.zeros(ORDERS, np.uint64)
     for start in range(0, len(shingles), _HASHES_AT_ONCE):
-        some = shingles[start : start + _HASHES_AT_ONCE]
-        order = _FACTORS[:, None] * some
-        at = order.argmin(axis=1)
-        value = order[np.arange(ORDERS), at]
-        first = np.where(value <= lowest, some[at], first)
-        lowest = np.minimum(lowest, value)
-    return first.astype(np.uint32)
+        places = _FACTORS[:, None] * shingles[start : start + _HASHES_AT_ONCE]
+        lowest = np.minimum(lowest, places.min(axis=1))
+    return lowest.astype(np.uint32)
 
 
 def _sketch(width: int):
