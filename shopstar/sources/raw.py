@@ -27,11 +27,7 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str, fmt: str = "par
     schema = RAW_SCHEMAS[name]
     path = raw_path(raw_dir, name, fmt)
     if fmt == "csv":
-        df = read_csv_table(spark, path, schema)
-        if with_position:
-            df = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-                "_row", F.monotonically_increasing_id())
-        return df
+        return read_csv_table(spark, path, schema, with_position)
     df = spark.read.schema(schema).parquet(path)
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),

@@ -69,7 +69,7 @@ def test_csv_quirks(spark):
             '"linha\nnova",NA\n')
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(text)
-    df = read_csv_table(spark, path, RAW_SCHEMAS["category_names"], multiline=True)
+    df = read_csv_table(spark, path, RAW_SCHEMAS["category_names"])
     assert df.columns == ["product_category_name", "product_category_name_english"]
     assert sorted(tuple(r) for r in df.collect()) == [("cama_mesa", 'bed "and" table'),
                                                       ("linha\nnova", None)]
