@@ -40,7 +40,8 @@ def log_bucket(col: str, steps_per_doubling: int = 16) -> str:
 
 def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "position",
                 partition_by: Sequence[str] = (), running: Mapping[str, str] | None = None,
-                bucket: str | None = None, ranges: int | None = None) -> DataFrame:
+                bucket: str | None = None, ranges: int | None = None,
+                few_groups: bool = False) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` (SQL sort terms) and optional running sums.
 
     ``order`` must be a total order (end with a unique key) for the result to be
@@ -48,7 +49,9 @@ def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "positio
     sums restart in every group.  ``running`` maps an output name to a numeric SQL
     expression whose sum over this and all earlier rows is added.  ``bucket`` (SQL) must be
     monotone in ``partition_by`` + ``order``; when omitted the rows are range partitioned
-    into ``ranges`` buckets (default: the shuffle partition count).
+    into ``ranges`` buckets (default: the shuffle partition count).  ``few_groups`` promises that
+    ``partition_by`` has few values, such as states: each group's start is then broadcast, and no
+    row is shuffled on them.
     """
     spark = df.sparkSession
     running = dict(running or {})
@@ -92,7 +95,7 @@ def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "positio
             F.min(position).alias("_start"),
             *[F.expr(f"min_by(`{n}` - `_v_{n}`, `{position}`)").alias(f"_b_{n}")
               for n in running])
-        out = out.join(starts, list(partition_by)).selectExpr(
+        out = out.join(F.broadcast(starts) if few_groups else starts, list(partition_by)).selectExpr(
             *[f"`{c}`" for c in columns], *[f"`_v_{n}`" for n in running],
             f"`{position}` - _start + 1 AS `{position}`",
             *[f"`{n}` - `_b_{n}` AS `{n}`" for n in running])

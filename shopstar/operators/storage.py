@@ -43,10 +43,15 @@ def overwrite_table(df: DataFrame, warehouse: str, table: str) -> int:
 
 
 def new_rows(candidates: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Candidate rows whose key is not stored yet."""
+    """Candidate rows whose key is not stored yet.
+
+    Stored keys are first cut down to those among the candidates.  A small batch is broadcast for
+    that, so the stored table is read but not shuffled, however large it has grown.
+    """
     if existing is None:
         return candidates
-    return candidates.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    known = existing.select(*keys).join(candidates.select(*keys), list(keys), "left_semi")
+    return candidates.join(known, list(keys), "left_anti")
 
 
 def with_surrogate_keys(rows: DataFrame, key_column: str, order: Sequence[str],

@@ -111,7 +111,7 @@ def seller_state_rank_from(star: DataFrame) -> DataFrame:
         F.sum("review_score").alias("review_sum"),
         F.sum("delivery_days").alias("delivery_sum"), F.count(F.lit(1)).alias("items"))
     ranked = number_rows(per, ["total_revenue IS NULL", "-total_revenue", "seller_id"],
-                         partition_by=["seller_state"])
+                         partition_by=["seller_state"], few_groups=True)
     return ranked.selectExpr(
         "seller_id", "seller_state", "seller_city", "total_orders", "total_revenue",
         f"{ratio_half_up_sql('review_sum', 'items')} AS avg_review",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shopstar.operators.storage import insert_if_absent, overwrite_table, read_stored
+from shopstar.operators.storage import (insert_if_absent, overwrite_table, read_stored, table_path,
+                                        write_counted)
 from shopstar.plans import dimensions as dims
 from shopstar.plans.fact import FACT_COLUMNS, fact_rows
 from shopstar.plans.master import build_master
@@ -77,15 +79,30 @@ def load_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str,
 
     Returns rows inserted per table, which ``audit_inserted`` keeps too.
     """
-    from shopstar.plans.star import Warehouse, star_schema
-
     inserted = load_dimensions(spark, raw, warehouse_dir, calendar)
     inserted["fact_orders"] = load_fact(spark, raw, warehouse_dir)
-    overwrite_table(star_schema(Warehouse.load(spark, warehouse_dir)), warehouse_dir, "star")
+    extend_star(spark, warehouse_dir)
     _report_inserted(spark, inserted, warehouse_dir)
     return inserted
 
 
+def extend_star(spark: SparkSession, warehouse_dir: str) -> int:
+    """Join the fact rows that the stored star view lacks and append them; returns how many.
+
+    Keys of later fact rows are larger and stored rows never change, so the largest key in the
+    star view tells where to go on, also after a stop between the two writes.
+    """
+    from shopstar.plans.star import Warehouse, star_schema
+
+    warehouse = Warehouse.load(spark, warehouse_dir)
+    if warehouse.star is not None:
+        last = warehouse.star.agg(F.max("order_item_key")).first()[0] or 0
+        warehouse.fact_orders = warehouse.fact_orders.where(F.col("order_item_key") > last)
+        if warehouse.fact_orders.isEmpty():
+            return 0
+    return write_counted(star_schema(warehouse), table_path(warehouse_dir, "star"), "append")
+
+
 def _report_inserted(spark: SparkSession, inserted: dict[str, int], warehouse_dir: str) -> None:
     overwrite_table(spark.createDataFrame(list(inserted.items()), "table_name string, inserted bigint"),
                     warehouse_dir, "audit_inserted")

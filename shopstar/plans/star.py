@@ -54,8 +54,8 @@ def raw_version(spark: SparkSession, raw_dir: str) -> str:
     return f"{count}-{int(checksum or 0) % (1 << 64):016x}"
 
 
-def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The stored warehouse of a raw folder, loaded when its files are new or have changed.
+def warehouse_folder(spark: SparkSession, raw_dir: str) -> str:
+    """Folder of the warehouse of a raw folder, loaded when its files are new or have changed.
 
     It lies in the shared scratch folder under the version of the raw files.  Reports read
     only the columns they use from it.  A load that was stopped leaves no entry and is redone.
@@ -66,7 +66,12 @@ def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
         load_warehouse(spark, RawTables(spark, raw_dir), folder)
         spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(
             table_path(root, "complete"))
-    return Warehouse.load(spark, read_stored(spark, root, "complete").agg(F.min("folder")).first()[0])
+    return read_stored(spark, root, "complete").agg(F.min("folder")).first()[0]
+
+
+def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The stored warehouse of a raw folder (see :func:`warehouse_folder`)."""
+    return Warehouse.load(spark, warehouse_folder(spark, raw_dir))
 
 
 def star_schema(wh: Warehouse) -> DataFrame:

@@ -20,7 +20,7 @@ from shopstar.operators.storage import overwrite_table, read_stored, table_path
 from shopstar.plans import audits, dimensions as dims, gold
 from shopstar.plans.load import load_warehouse
 from shopstar.plans.master import MASTER_COLUMNS
-from shopstar.plans.star import Warehouse, warehouse_for
+from shopstar.plans.star import Warehouse, warehouse_folder, warehouse_for
 from shopstar.plans.warehouse_sql import with_warehouse
 from shopstar.schemas import GOLD_TABLES, WAREHOUSE_TABLES
 from shopstar.session import scratch_folder
@@ -106,13 +106,18 @@ def gold_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     return spark.createDataFrame(list(counts.items()), COUNT_SCHEMA)
 
 
+def complete_warehouse(spark: SparkSession, raw_dir: str) -> str:
+    """Folder of the stored warehouse of ``raw_dir``, with its gold tables."""
+    folder = warehouse_folder(spark, raw_dir)
+    if read_stored(spark, folder, GOLD_TABLES[-1]) is None:
+        refresh_gold(spark, Warehouse.load(spark, folder).star, folder)
+    return folder
+
+
 def table_row_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rows and columns of every warehouse and gold table; without ``warehouse_dir``, of a new
-    warehouse refreshed from ``raw_dir``."""
-    if warehouse_dir is None:
-        warehouse_dir = scratch_folder(spark, "warehouse")
-        refresh_warehouse(spark, raw_dir, warehouse_dir)
-    return table_counts(spark, warehouse_dir)
+    """Rows and columns of every warehouse and gold table; without ``warehouse_dir``, of the
+    stored warehouse of ``raw_dir``."""
+    return table_counts(spark, warehouse_dir or complete_warehouse(spark, raw_dir))
 
 
 def sales_by_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
