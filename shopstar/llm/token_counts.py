@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shopstar.llm.batches import slices, texts
 
 MAX_WORDS = 400_000
+#: Stands for the end of a word; no UTF-8 text holds this byte.
+WORD_END = b"\xff"
 #: Words, single digits and runs of marks; English endings after an apostrophe stand alone.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
@@ -81,7 +83,7 @@ class PieceCounter:
 
 
 def read_pieces(vocabulary_file: str) -> set[bytes]:
-    """Pieces of a byte-level vocabulary as bytes, whether or not they end a word."""
+    """Pieces of a byte-level vocabulary as bytes; those that may only end a word have ``WORD_END``."""
     with open(vocabulary_file, encoding="utf-8") as file:
         model = json.load(file)["model"]
     # Bytes that are no visible Latin-1 characters are written as characters from 256 on.
@@ -91,9 +93,9 @@ def read_pieces(vocabulary_file: str) -> set[bytes]:
     ending = model.get("end_of_word_suffix") or ""
     pieces = set()
     for token in model["vocab"]:
-        token = token.removesuffix(ending) if ending else token
-        if token and all(char in byte_of for char in token):
-            pieces.add(bytes(byte_of[char] for char in token))
+        inner = token.removesuffix(ending) if ending else token
+        if inner and all(char in byte_of for char in inner):
+            pieces.add(bytes(byte_of[char] for char in inner) + (WORD_END if inner != token or not ending else b""))
     return pieces
 
 
@@ -112,7 +114,7 @@ class TextCounter:
         if len(self._known) > MAX_WORDS:
             self._known = {}
         for word in set(words).difference(self._known):
-            self._known[word] = self._pieces.count(word.encode())
+            self._known[word] = self._pieces.count(word.encode() + WORD_END)
         return len(words), sum(map(self._known.__getitem__, words))
 
 
