@@ -15,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import slices, texts
+from shopstar.llm.batches import row_key, run_starts, slices, texts
 
 UNDETERMINED = "und"
-#: Labelled documents per language that the model learns from.
+#: Labelled documents per language that the model learns from, about, and characters of each.
 DOCS_PER_LANGUAGE = 600
+CHARS_PER_DOC = 20_000
 SWITCH_PENALTY = 12.0
 #: A single word says this much at most, as a difference of log probabilities.
 WORD_LIMIT = 6.0
@@ -170,12 +171,16 @@ def fitting_words(fits: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on a bounded sample of (``doc_id``, ``text``, ``lang``), chosen by a hash."""
+    """Fit a model on a bounded sample of (``doc_id``, ``text``, ``lang``).
+
+    A hash decides for each row by itself, so that about as many are chosen of every language.
+    Without any label the model knows no language.
+    """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
-                  .where(F.col("place") <= docs_per_language).select("doc_id").distinct())
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "lang").collect()
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    drawn = F.pmod(row_key(), F.lit(1 << 30)) / (1 << 30)
+    sample = (rows.join(F.broadcast(sizes), "lang").where(drawn * F.col("rows") < docs_per_language)
+                  .select(F.substring("text", 1, CHARS_PER_DOC).alias("text"), "lang").collect())
     return LanguageModel([(row["text"], row["lang"]) for row in sample])
 
 
@@ -186,7 +191,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     in scripts the language isn't written in, and in stretches unlike its own texts, count for no
     language.  ``spans`` lists (language, first word, words).  Texts without letters, NULL
     included, are ``und`` with score 0.  A text that fits no language gets the nearest learned one
-    and score 0.
+    and score 0.  A model without languages finds every text ``und``.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("lang", pa.string()), ("first", pa.int32()), ("words", pa.int32())])
@@ -196,19 +201,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = model.languages
         for batch in slices(batches):
             labels, scores, spans = [], [], []
-            rows = [_WORD.findall(text.lower()) for text in texts(batch)]
-            for path, letters, fitting in model.spans(rows):
-                total = int(letters.sum())
-                if not total or not names:
-                    labels.append(UNDETERMINED)
-                    scores.append(0.0)
-                    spans.append([])
-                    continue
-                share = np.bincount(path, letters * fitting, len(names)) / total
-                nearest = share if share.any() else np.bincount(path, letters, len(names))
-                labels.append(names[int(nearest.argmax())])
-                scores.append(float(share.max()))
-                starts = np.flatnonzero(np.concatenate(([True], path[1:] != path[:-1])))
+            for label, score, path in label_texts(model, texts(batch)):
+                labels.append(label)
+                scores.append(score)
+                starts = run_starts(path)
                 sizes = np.diff(np.append(starts, len(path)))
                 spans.append([{"lang": names[path[a]], "first": int(a), "words": int(n)}
                               for a, n in zip(starts, sizes)])
@@ -220,6 +216,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         run, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,first:int,words:int>>")
 
 
+def label_texts(model: LanguageModel, rows: list[str]) -> Iterator[tuple[str, float, np.ndarray]]:
+    """Each text's language, its share of the letters, and the number of every word's language."""
+    names = model.languages
+    if not names:
+        yield from ((UNDETERMINED, 0.0, np.zeros(0, np.int64)) for _ in rows)
+        return
+    for path, letters, fitting in model.spans([_WORD.findall(text.lower()) for text in rows]):
+        total = int(letters.sum())
+        if not total:
+            yield UNDETERMINED, 0.0, path[:0]
+            continue
+        share = np.bincount(path, letters * fitting, len(names)) / total
+        nearest = share if share.any() else np.bincount(path, letters, len(names))
+        yield names[int(nearest.argmax())], float(share.max()), path
+
+
+def with_main_language(docs: DataFrame, model: LanguageModel, least_share: float) -> DataFrame:
+    """The rows, with all their columns, whose text has a language with so large a share of it.
+
+    They are chosen in the pass that labels them, so no text is shuffled.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = label_texts(sent.value, texts(batch))
+            yield batch.filter(pa.array([name != UNDETERMINED and score >= least_share for name, score, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Every third document by a checksum of its id is kept from learning."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
