@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.batches import slices
+from shopstar.session import checkpoint_root
 
 NEIGHBOURS = 5
 #: Vectors, chosen by a hash, that the lists are laid out from.
@@ -27,14 +28,17 @@ SAMPLE_PER_LIST = 256
 LINKS = 16
 STORE_RATIO, STORE_LISTS = 1.1, 4
 SEARCH_RATIO, SEARCH_LISTS = 1.5, 48
+#: Queries that an exact search sends to the tasks at a time.
+QUERIES_AT_ONCE = 4096
 
 
 class Centroids(NamedTuple):
-    """Unit centroids, each one's nearest others, and the order in which walks start from them."""
+    """Unit centroids, their nearest others, the order in which walks start, and sampled vectors in each."""
 
     vectors: np.ndarray
     links: np.ndarray
     entries: np.ndarray
+    sizes: np.ndarray
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -44,11 +48,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def balanced_centroids(sample: np.ndarray, per_list: int = SAMPLE_PER_LIST, seed: int = 42) -> Centroids:
     """Split clusters by k-means until none holds more than ``per_list`` distinct vectors."""
     random = np.random.default_rng(seed)
-    waiting, found = [_unit(np.unique(sample, axis=0))], []
+    waiting, found, held = [_unit(np.unique(sample, axis=0))], [], []
     while waiting:
         members = waiting.pop()
         if len(members) <= per_list:
             found.append(members.mean(axis=0))
+            held.append(len(members))
             continue
         count = min(16, -(-len(members) // per_list) + 1)
         centres = members[random.choice(len(members), count, replace=False)]
@@ -68,7 +73,7 @@ def balanced_centroids(sample: np.ndarray, per_list: int = SAMPLE_PER_LIST, seed
     links = np.argsort(-near, axis=1)[:, : min(LINKS, max(1, len(vectors) - 1))]
     # A few random links per centroid keep the graph in one piece.
     links = np.concatenate([links, random.integers(0, len(vectors), (len(vectors), 4))], axis=1)
-    return Centroids(vectors, links, random.permutation(len(vectors)))
+    return Centroids(vectors, links, random.permutation(len(vectors)), np.array(held))
 
 
 def nearest_lists(queries: np.ndarray, centroids: Centroids, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,15 +111,20 @@ def _usable(vector: str = "embedding") -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _assign(centroids_sent, ratio: float, most: int):
-    """One row per vector and list."""
+def _assign(centroids_sent, ratio: float, most: int, needed: int = 1):
+    """One row per vector and list.
+
+    Lists are kept by their distance against that of the first one that, with all nearer ones,
+    held ``needed`` sampled vectors.  A vector far from all others thus looks beyond its own list.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1000):
             vectors = np.array(batch.column("embedding").to_pylist(), np.float64)
             if not len(vectors):
                 continue
             lists, distances = nearest_lists(_unit(vectors), centroids_sent.value, most)
-            chosen = distances <= ratio * distances[:, :1] + 1e-9
+            enough = (np.cumsum(centroids_sent.value.sizes[lists], axis=1) >= needed).argmax(axis=1)[:, None]
+            chosen = distances <= ratio * np.take_along_axis(distances, enough, axis=1) + 1e-9
             rows, places = np.nonzero(chosen)
             yield pa.record_batch({"list_id": pa.array(lists[rows, places].astype(np.int32)),
                                    "vec_id": batch.column("vec_id").take(pa.array(rows)),
@@ -122,6 +132,29 @@ def _assign(centroids_sent, ratio: float, most: int):
     return run
 
 
+def _scan(queries_sent, count: int):
+    """The nearest vectors to each query in every stretch of all vectors."""
+    compare = _compare(count)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4000):
+            yield from compare(pa.Table.from_batches([batch]), queries_sent.value).to_batches()
+    return run
+
+
+def _compare_with_all(stored: DataFrame, queries: DataFrame, count: int) -> DataFrame | None:
+    """An exact search for (``vec_id``, ``embedding``) queries, some thousand at a time."""
+    queries = queries.select("vec_id", "embedding").checkpoint()
+    blocks = -(-queries.count() // QUERIES_AT_ONCE)
+    found = None
+    for block in range(blocks):
+        some = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
+        sent = stored.sparkSession.sparkContext.broadcast(some)
+        part = stored.mapInArrow(_scan(sent, count), "query_id long, vec_id long, score double")
+        found = part if found is None else found.union(part)
+    return found
+
+
 def _compare(count: int):
     """The nearest vectors of a list to each query that searches it."""
     def run(stored: pa.Table, queries: pa.Table) -> pa.Table:
@@ -144,7 +177,8 @@ def _compare(count: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
+                    exact: bool = False) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (cosine) of each query's nearest vectors.
 
     Queries are the rows where ``is_query`` holds; their own ``vec_id`` is no candidate.
@@ -152,6 +186,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     components, have no id or another length than most take no part.  Of equal vectors only
     those with the smallest ids can be among the nearest, so the others are not stored, and
     equal queries are searched once.
+
+    Queries whose lists hold too few vectors are compared with all.  With ``exact``, every query is.
     """
     spark = vectors.sparkSession
     usable = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
@@ -160,6 +196,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     empty = "query_id long, rank int, vec_id long, score double"
     if length is None:
         return spark.createDataFrame([], empty)
+    checkpoint_root(spark)
     usable = usable.where(F.size("embedding") == length["n"])
     sample = (usable.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id")
                     .limit(SAMPLE_VECTORS).toArrow().column("embedding").to_pylist())
@@ -173,10 +210,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     kind = "list_id int, vec_id long, embedding array<float>"
     in_lists = stored.mapInArrow(_assign(centroids, STORE_RATIO, STORE_LISTS), kind)
     searching = (queries.select("vec_id", "embedding")
-                        .mapInArrow(_assign(centroids, SEARCH_RATIO, SEARCH_LISTS), kind))
-    found = (in_lists.groupBy("list_id").cogroup(searching.groupBy("list_id"))
-                     .applyInArrow(_compare(neighbours + 1), "query_id long, vec_id long, score double")
-                     .distinct())
+                        .mapInArrow(_assign(centroids, SEARCH_RATIO, SEARCH_LISTS, 4 * neighbours), kind))
+    if exact:
+        found, short = None, queries
+    else:
+        found = (in_lists.groupBy("list_id").cogroup(searching.groupBy("list_id"))
+                         .applyInArrow(_compare(neighbours + 1), "query_id long, vec_id long, score double")
+                         .distinct().checkpoint())
+        answered = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > neighbours)
+        short = queries.join(answered.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
+    more = _compare_with_all(stored, short, neighbours + 1)
+    if more is not None:
+        found = more if found is None else found.union(more).distinct()
+    if found is None:
+        return spark.createDataFrame([], empty)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = (found.withColumn("place", F.row_number().over(nearest_first))
                   .where(F.col("place") <= neighbours + 1)
