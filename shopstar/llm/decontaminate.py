@@ -19,8 +19,9 @@ from shopstar.llm.batches import slices, texts
 from shopstar.session import checkpoint_root
 
 WINDOW = 10
-#: Benchmark text searched for in one pass.  A larger benchmark takes several passes.
-BYTES_PER_PASS = 32 << 20
+#: Benchmark text searched for in one pass.  Its tables take about 100 times as much memory in
+#: every worker; a larger benchmark takes several passes.
+BYTES_PER_PASS = 2 << 20
 
 #: Runs of ASCII digits, ASCII letters and non-ASCII characters, in UTF-8.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -100,6 +101,35 @@ def _search(searches_sent, last_pass: bool):
     return run
 
 
+def _searches(benchmark: DataFrame, window: int) -> Iterator[tuple[list[PatternSearch], bool]]:
+    """Searches for one part of the benchmark after the other, and whether it is the last."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
+        "text IS NOT NULL")
+    size = items.agg(F.sum(F.length(F.col("text").cast("binary")))).first()[0] or 0
+    passes = int(size // BYTES_PER_PASS) + 1
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        yield compile_patterns([tuple(row) for row in part.collect()], window), number == passes - 1
+
+
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows, with all their columns, whose text holds no passage of the benchmark."""
+    def clean(sent):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                words = map(words_of, texts(batch))
+                yield batch.filter(pa.array([not any(next(search.find(w), None) for search in sent.value)
+                                             for w in words], pa.bool_()))
+        return run
+
+    for searches, last_pass in _searches(benchmark, window):
+        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(searches)), docs.schema)
+        if not last_pass:
+            checkpoint_root(docs.sparkSession)
+            docs = docs.checkpoint()
+    return docs
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``hit_words`` and ``item_ids`` of every document.
 
@@ -107,20 +137,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     items found, as sorted text.  NULL texts have no words.  Items whose id is NULL mark words
     but name no item.  Only ``doc_id`` and ``text``, ``item_id`` and ``text`` are read.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
-        "text IS NOT NULL")
-    size = items.agg(F.sum(F.length(F.col("text").cast("binary")))).first()[0] or 0
-    passes = int(size // BYTES_PER_PASS) + 1
     found = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("item_ids"))
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        searches = compile_patterns([tuple(row) for row in part.collect()], window)
+    for searches, last_pass in _searches(benchmark, window):
         sent = docs.sparkSession.sparkContext.broadcast(searches)
-        found = found.mapInArrow(_search(sent, number == passes - 1),
+        found = found.mapInArrow(_search(sent, last_pass),
                                  "doc_id long, text string, n_words long, hit_words array<int>, item_ids array<string>")
-        if number < passes - 1:
+        if not last_pass:
             checkpoint_root(docs.sparkSession)
             found = found.checkpoint()
     return found.drop("text")
