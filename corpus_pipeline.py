@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.batches import row_key
-from shopstar.llm.decontaminate import find_benchmark_text
+from shopstar.llm.decontaminate import without_benchmark_text
 from shopstar.llm.encoding import byte_bpe_file
-from shopstar.llm.language import UNDETERMINED, held_out, identify_languages, learn_languages
+from shopstar.llm.language import held_out, learn_languages, with_main_language
 from shopstar.llm.packing import pack_documents
 from shopstar.llm.simhash import near_duplicates
 from shopstar.llm.suffix_dedup import remove_repeats
@@ -22,8 +22,8 @@ from shopstar.session import scratch_folder
 #: Share of a document's letters that its language must have.
 LEAST_LANGUAGE_SHARE = 0.5
 
-_KEY = "_row_key"
-_TEXT = "_text_is_null"
+#: Names of columns that stages add for a while; no document column may have them.
+_KEY, _TEXT, _ROWS = "_row_key", "_text_is_null", "_rows_alike"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -41,22 +41,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     The model learns from two thirds of the documents' labels; where there are none, all stay.
     """
     model = learn_languages(docs.where(~held_out()))
-    if not model.languages:
-        return docs
-    found = identify_languages(_texts(docs), model)
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE))
-    return (_keyed(docs).join(rejected.select(F.col("doc_id").alias(_KEY)), _KEY, "left_anti")
-                        .select(*docs.columns))
+    return with_main_language(docs, model, LEAST_LANGUAGE_SHARE) if model.languages else docs
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(_texts(docs)).select(F.col("doc_id").alias(_KEY), "component_id").distinct()
-    ids = _keyed(docs).select(_KEY, "doc_id")
+    groups = near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias(_KEY)).agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias(_ROWS))
+    ids = _keyed(docs).select(_KEY, "doc_id").distinct()
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", _KEY)
     kept = (ids.join(groups, _KEY).groupBy("component_id")
-               .agg(F.min_by(_KEY, F.struct(F.col("doc_id").isNull(), "doc_id", _KEY)).alias(_KEY)))
-    return (_keyed(docs).join(kept.select(_KEY), _KEY, "left_semi")
-                        .dropDuplicates([_KEY]).select(*docs.columns))
+               .agg(F.min_by(F.struct(_KEY, _ROWS), first).alias("kept")).select("kept.*"))
+    # Stored, so that its size is known and the texts need not be shuffled to meet it.
+    folder = scratch_folder(spark, "kept")
+    kept.write.parquet(folder)
+    chosen = _keyed(docs).join(spark.read.parquet(folder), _KEY)
+    # Only rows that repeat in full share a key.
+    return (chosen.where(F.col(_ROWS) == 1).select(*docs.columns)
+                  .union(chosen.where(F.col(_ROWS) > 1).dropDuplicates([_KEY]).select(*docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -78,9 +80,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_text(_texts(docs), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    leaks = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias(_KEY))
-    return _keyed(docs).join(leaks, _KEY, "left_anti").select(*docs.columns)
+    return without_benchmark_text(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
