@@ -79,7 +79,8 @@ class _Words(dict):
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, most_words: int = MAX_WORDS):
+        self._most_words = most_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -89,7 +90,7 @@ class WordEncoder:
         self._words = _Words(self._tokenizer, self._id_bytes, {})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._words) + len(self._words.parts) > MAX_WORDS:
+        if len(self._words) + len(self._words.parts) > self._most_words:
             earlier = dict(self._words)
             self._words = _Words(self._tokenizer, self._id_bytes, earlier)
         find = self._words.__getitem__
@@ -106,9 +107,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, most_words: int = MAX_WORDS) -> WordEncoder:
     """One encoder for all tasks of a Python worker."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, most_words)
 
 
 def byte_bpe_file(tokenizer_dir: str | None = None) -> str:

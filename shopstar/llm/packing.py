@@ -24,6 +24,8 @@ from shopstar.llm.encoding import END_ID, byte_bpe_file, word_encoder
 from shopstar.session import scratch_folder
 
 SEQUENCE_TOKENS = 1024
+#: Words whose ids a worker remembers.
+WORDS_REMEMBERED = 500_000
 
 _END = np.array([END_ID], "<u4").tobytes()
 
@@ -105,7 +107,7 @@ def _slots(plan: list[Filling]) -> list[tuple[int, ...]]:
 def _cut(tokenizer_file: str, size: int):
     """Pieces of each document and their ranks among the task's pieces of equal length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = word_encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, task = word_encoder(tokenizer_file, WORDS_REMEMBERED), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
         for batch in slices(batches):
             rows = []
