@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from shopstar.operators.ranking import log_bucket, number_rows
 
 
+def grouped_medians(hist: DataFrame, groups: Sequence[str], value: str, count: str) -> DataFrame:
+    """Rows, sum and exact median of each group, given how often each of its values occurs.
+
+    ``groups`` has few values, such as months.  The values are numbered over all tasks, so none
+    holds all values of a group.
+    """
+    ranked = number_rows(hist, [value], partition_by=groups, running={"_upto": count}, few_groups=True)
+    totals = ranked.groupBy(*groups).agg(F.sum(count).alias("rows"), F.sum(F.col(value) * F.col(count)).alias("total"))
+    low, high = F.floor((F.col("rows") + 1) / 2), F.floor(F.col("rows") / 2) + 1
+    before = F.col("_upto") - F.col(count)
+    middle = [F.when((before < place) & (place <= F.col("_upto")), F.col(value)) for place in (low, high)]
+    return (ranked.join(F.broadcast(totals), list(groups))
+                  .groupBy(*groups, "rows", "total").agg(((F.max(middle[0]) + F.max(middle[1])) / 2).alias("median")))
+
+
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact, interpolating median of each column (mean of the two middle values).
 

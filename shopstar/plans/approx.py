@@ -19,6 +19,8 @@ from shopstar.sources.raw import RawTables
 DISTINCT_RSD = 0.01
 #: Accuracy of the quantile summary: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+#: Sellers that a summary of frequent ones keeps.
+TOP_SELLERS_TRACKED = 10_000
 
 
 def approx_distinct_customers_by_month_from(orders: DataFrame) -> DataFrame:
@@ -56,14 +58,16 @@ def approx_customer_spend_quartiles_from(star: DataFrame) -> DataFrame:
 def approx_top_sellers_from(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all order items (after item dedup).
 
-    Item counts per seller are combined map-side, so the shuffle carries one partial count per
-    seller and partition however skewed the sellers are; the counts are exact, which is within
-    any error the approximate form allows.
+    Each task keeps a summary of its most frequent sellers, and the summaries are merged, so the
+    items are read once and no count per seller is shuffled.  An estimate is off by 0.04% of all
+    items at most.  Sellers just below the share may be among the result.
     """
-    deduped = cleaning.dedup_order_items(items).select("seller_id")
-    counts = deduped.groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_items"))
-    total = deduped.count()
-    return counts.where(F.col("approx_items") >= F.lit(share * total))
+    least = share * 0.95
+    found = cleaning.dedup_order_items(items).agg(
+        F.expr(f"approx_top_k(seller_id, {int(1 / least) + 1}, {TOP_SELLERS_TRACKED})").alias("sellers"),
+        F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("sellers").alias("s"), "total").where(F.col("s.count") >= least * F.col("total"))
+                 .select(F.col("s.item").alias("seller_id"), F.col("s.count").alias("approx_items")))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:

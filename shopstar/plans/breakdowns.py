@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import epoch_seconds_sql
+from shopstar.operators.stats import grouped_medians
 from shopstar.plans.cleaning import parse_order_timestamps
 from shopstar.plans.star import star_view
 from shopstar.sources.raw import RawTables
@@ -58,21 +59,22 @@ def category_price_bands_from(star: DataFrame, starts: Sequence[int] = PRICE_BAN
 def order_stage_times_from(orders: DataFrame) -> DataFrame:
     """Hours of each delivery stage per purchase month, over delivered orders.
 
-    Medians are exact; their memory grows with the distinct lengths in whole seconds of one
-    month and stage, counted map-side.
+    Medians are exact.  They come from counts of each length in whole seconds.
     """
     parsed = parse_order_timestamps(orders.where("order_status = 'delivered'"))
     stages = F.explode(F.array(*[
         F.struct(F.lit(name).alias("stage"),
-                 F.expr(f"({epoch_seconds_sql(end)} - {epoch_seconds_sql(start)}) / 3600D").alias("hours"))
+                 F.expr(f"CAST({epoch_seconds_sql(end)} - {epoch_seconds_sql(start)} AS BIGINT)").alias("seconds"))
         for name, start, end in STAGES]))
-    return (parsed.where("order_purchase_timestamp IS NOT NULL")
+    lengths = (parsed.where("order_purchase_timestamp IS NOT NULL")
             .select(F.year("order_purchase_timestamp").alias("purchase_year"),
                     F.month("order_purchase_timestamp").alias("purchase_month"), stages.alias("s"))
-            .select("purchase_year", "purchase_month", "s.*").where("hours IS NOT NULL")
-            .groupBy("purchase_year", "purchase_month", "stage")
-            .agg(F.count(F.lit(1)).alias("orders"), F.avg("hours").alias("avg_hours"),
-                 F.median("hours").alias("median_hours")))
+            .select("purchase_year", "purchase_month", "s.*").where("seconds IS NOT NULL")
+            .groupBy("purchase_year", "purchase_month", "stage", "seconds").agg(F.count(F.lit(1)).alias("orders")))
+    found = grouped_medians(lengths, ["purchase_year", "purchase_month", "stage"], "seconds", "orders")
+    return found.select("purchase_year", "purchase_month", "stage", F.col("rows").alias("orders"),
+                        (F.col("total") / F.col("rows") / 3600).alias("avg_hours"),
+                        (F.col("median") / 3600).alias("median_hours"))
 
 
 def customer_state_mix(spark: SparkSession, raw_dir: str) -> DataFrame:

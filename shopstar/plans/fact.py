@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from shopstar.operators.joins import join_spreading_hot_keys
+
 FACT_COLUMNS = [
     "order_item_key", "order_id", "order_item_id", "customer_key", "product_key", "seller_key",
     "date_key", "order_status", "payment_type", "payment_installments", "price",
@@ -54,8 +56,10 @@ def _resolve_counted(master: DataFrame, lookups, stage_counts: Observation) -> D
     counts = [F.count(F.lit(1)).alias("master")]
     for stage, dim, on in lookups:
         key = [c for c in dim.columns if c.endswith("_key")][0]
-        dim = F.broadcast(dim) if stage == "date" else dim
-        resolved = resolved.join(dim, on, "left")
+        if stage == "seller":
+            resolved = join_spreading_hot_keys(resolved, dim, *on, ["order_id", "order_item_id"], "left")
+        else:
+            resolved = resolved.join(F.broadcast(dim) if stage == "date" else dim, on, "left")
         alive = f"{alive} AND {key} IS NOT NULL"
         counts.append(F.expr(f"count_if({alive})").alias(stage))
     return resolved.observe(stage_counts, *counts).where(alive)

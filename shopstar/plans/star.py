@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators.joins import join_spreading_hot_keys
 from shopstar.operators.storage import read_stored, table_path
 from shopstar.plans.fact import key_lookup_loss
 from shopstar.plans.load import load_warehouse
@@ -91,10 +92,10 @@ def star_schema(wh: Warehouse) -> DataFrame:
               .join(wh.dim_products.select("product_key", "product_id", "product_category",
                                            "product_weight_g", "product_volume_cm3"),
                     "product_key")
-              .join(wh.dim_sellers.select("seller_key", "seller_id", "seller_city",
-                                          "seller_state"), "seller_key")
               .join(F.broadcast(calendar), "date_key"))
-    return joined.select(*STAR_COLUMNS)
+    # One seller may hold a large part of all items.
+    sellers = wh.dim_sellers.select("seller_key", "seller_id", "seller_city", "seller_state")
+    return join_spreading_hot_keys(joined, sellers, "seller_key", ["order_item_key"]).select(*STAR_COLUMNS)
 
 
 def star_view(spark: SparkSession, raw_dir: str) -> DataFrame:
