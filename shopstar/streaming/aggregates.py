@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions import epoch_seconds_sql, instant_sql
-from shopstar.operators import keep_first
-from shopstar.operators.dedup import asc_nulls_last
-from shopstar.operators.storage import read_stored
 from shopstar.streaming.sources import read_landing, run_available
 
 
@@ -36,11 +33,6 @@ def track_daily_orders(spark: SparkSession, landing_dir: str, table_dir: str,
                   .option("checkpointLocation", checkpoint_dir))
 
 
-ITEM_ORDER = [*asc_nulls_last("product_id"), *asc_nulls_last("seller_id"),
-              *asc_nulls_last("price"), *asc_nulls_last("freight_value"),
-              *asc_nulls_last("shipping_limit_date")]
-
-
 def track_monthly_delivered_revenue(spark: SparkSession, orders_dir: str, items_dir: str,
                                     state_dir: str, checkpoint_dir: str,
                                     files_per_batch: int | None = None,
@@ -48,59 +40,29 @@ def track_monthly_delivered_revenue(spark: SparkSession, orders_dir: str, items_
     """Monthly items and revenue of delivered orders as orders and items stream in, in
     either order.
 
-    Both streams are tagged and unioned.  Each micro-batch n keeps its newly seen orders and
-    items under ``state_dir/{orders,items}/batch=n`` (new = absent from batches before n) and
-    the revenue of the order-item pairs it completes under ``state_dir/contrib/batch=n``:
-    new items against all orders seen so far, plus earlier items against new orders.
-    Everything a batch writes depends only on earlier batches and its own rows, and is
-    overwritten on replay, so restarts never double or lose a pair.
+    Both streams drop repeated rows and meet in a stream-to-stream join, whose state keeps the rows
+    by order id.  A micro-batch therefore only touches the orders it brings, and no earlier batch
+    is read again.  The revenue of the pairs that batch n completes is written to
+    ``state_dir/contrib/batch=n``, and overwritten when the batch is replayed, so a restart never
+    doubles or loses a pair.  State grows with the delivered orders and all items, since a partner
+    may arrive at any time.
     """
     orders = read_landing(spark, orders_dir, "shop_orders", files_per_batch).selectExpr(
-        "'order' AS kind", "order_id", "CAST(NULL AS INT) AS order_item_id", "order_status",
-        "order_purchase_timestamp", "CAST(NULL AS STRING) AS product_id",
-        "CAST(NULL AS STRING) AS seller_id", "CAST(NULL AS STRING) AS shipping_limit_date",
-        "CAST(NULL AS DOUBLE) AS price", "CAST(NULL AS DOUBLE) AS freight_value")
-    items = read_landing(spark, items_dir, "order_lines", files_per_batch).selectExpr(
-        "'item' AS kind", "order_id", "order_item_id", "CAST(NULL AS STRING) AS order_status",
-        "CAST(NULL AS STRING) AS order_purchase_timestamp", "product_id", "seller_id",
-        "shipping_limit_date", "price", "freight_value")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def earlier(kind: str) -> DataFrame | None:
-            seen = read_stored(spark, state_dir, kind)
-            return None if seen is None else seen.where(F.col("batch") < batch_id).drop("batch")
-
-        new_orders = (batch.where("kind = 'order'").selectExpr(
-            "order_id", "order_status",
-            f"{instant_sql('order_purchase_timestamp')} AS purchase").dropDuplicates(["order_id"]))
-        new_items = keep_first(batch.where("kind = 'item'").select(
-            "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
-            "price", "freight_value"), ["order_id", "order_item_id"], ITEM_ORDER)
-        old_orders, old_items = earlier("orders"), earlier("items")
-        if old_orders is not None:
-            new_orders = new_orders.join(old_orders.select("order_id"), "order_id", "left_anti")
-        if old_items is not None:
-            new_items = new_items.join(old_items.select("order_id", "order_item_id"),
-                                       ["order_id", "order_item_id"], "left_anti")
-        new_orders.write.mode("overwrite").parquet(f"{state_dir}/orders/batch={batch_id}")
-        new_items.write.mode("overwrite").parquet(f"{state_dir}/items/batch={batch_id}")
-
-        fresh_orders = spark.read.parquet(f"{state_dir}/orders/batch={batch_id}")
-        fresh_items = spark.read.parquet(f"{state_dir}/items/batch={batch_id}")
-        all_orders = fresh_orders if old_orders is None else old_orders.unionByName(fresh_orders)
-        pairs = fresh_items.join(all_orders, "order_id")
-        if old_items is not None:
-            pairs = pairs.unionByName(old_items.join(fresh_orders, "order_id"))
-        contrib = (pairs.where((F.col("order_status") == delivered_status)
-                               & F.col("purchase").isNotNull())
-                   .groupBy(F.year("purchase").alias("purchase_year"),
-                            F.month("purchase").alias("purchase_month"))
-                   .agg(F.count(F.lit(1)).alias("items"),
-                        F.expr("sum(CAST(price AS DECIMAL(18,2))"
-                               " + CAST(freight_value AS DECIMAL(18,2)))").alias("revenue")))
-        contrib.write.mode("overwrite").parquet(f"{state_dir}/contrib/batch={batch_id}")
-
-    run_available(orders.unionByName(items).writeStream.foreachBatch(apply)
+        "order_id", "order_status", f"{instant_sql('order_purchase_timestamp')} AS purchase")
+    orders = (orders.where((F.col("order_status") == delivered_status) & F.col("purchase").isNotNull())
+                    .dropDuplicates(["order_id"]).select("order_id", "purchase"))
+    items = (read_landing(spark, items_dir, "order_lines", files_per_batch)
+             .select("order_id", "order_item_id", "price", "freight_value")
+             .dropDuplicates(["order_id", "order_item_id"]))
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(F.year("purchase").alias("purchase_year"), F.month("purchase").alias("purchase_month"))
+              .agg(F.count(F.lit(1)).alias("items"),
+                   F.expr("sum(CAST(price AS DECIMAL(18,2))"
+                          " + CAST(freight_value AS DECIMAL(18,2)))").alias("revenue"))
+              .write.mode("overwrite").parquet(f"{state_dir}/contrib/batch={batch_id}"))
+
+    run_available(items.join(orders, "order_id").writeStream.outputMode("append").foreachBatch(add_up)
                   .option("checkpointLocation", checkpoint_dir))
 
 
