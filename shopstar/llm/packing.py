@@ -25,7 +25,7 @@ from shopstar.session import scratch_folder
 
 SEQUENCE_TOKENS = 1024
 #: Words whose ids a worker remembers.
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 750_000
 
 _END = np.array([END_ID], "<u4").tobytes()
 
