@@ -2,8 +2,9 @@
 
 The vocabulary's pre-tokenizer never joins a space to the character before it, so the ids of
 a text are the ids of its space-separated words, one after the other.  Words repeat far more
-often than texts do: each task encodes a word once and looks it up afterwards.  Added tokens, such as
-an end-of-text mark, are cut out before words are: texts that hold one are encoded whole.
+often than texts do: each task encodes a word once and looks it up afterwards, once for all texts
+it gets together.  Added tokens, such as an end-of-text mark, are cut out before words are: texts
+that hold one are encoded whole.
 """
 
 from __future__ import annotations
@@ -13,28 +14,24 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 2
-#: Words remembered per Python worker since the last clearing.  Words used since the one before
-#: it are carried over; the others are encoded anew when they come again.
+#: Words and parts of words remembered per Python worker, half of them from before the last clearing.
+#: Earlier words that come again are carried over; the others are encoded anew.
 MAX_WORDS = 1_000_000
 
 _SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B))
 )
-_BEFORE_SPACE = [space + " " for space in _SPACES]
 _AFTER_WORD = re.compile(rf"(?<=[^{_SPACES}]) ")
+#: Texts where a space follows no visible character.
+_LOOSE_SPACE = rf"(?:^|[{_SPACES}]) "
 
 
-def _words(text: str) -> list[str]:
-    """The text cut at each space that follows a visible character, without those spaces."""
-    if text.startswith(" ") or any(pair in text for pair in _BEFORE_SPACE):
-        return _AFTER_WORD.split(text)
-    return text.split(" ")
-
-
-#: Letters and marks that surely follow the vocabulary's own way of splitting words.
-_PARTS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[!-&(-/:-@\[-`{-~]+|\n")
+#: Letters, digits and marks that surely follow the vocabulary's own way of splitting words.
+_PARTS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[0-9]+|[!-&(-/:-@\[-`{-~]+|\n")
 #: Byte-level vocabularies write bytes that are no visible Latin-1 characters from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _VISIBLE = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
@@ -50,31 +47,34 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._earlier.get(word)
-        if ids is None and word.isascii() and word.isalpha():
-            part = " " + word
-            ids = self.parts.get(part) or self._part(part)
-        elif ids is None:
-            parts = _PARTS.findall(word)
+        if ids is None:
+            parts = [word] if word.isascii() and word.isalpha() else _PARTS.findall(word)
             known = (parts and parts[0] != "\n" and parts[-1] != "\n" and "\n\n" not in word
                      and sum(map(len, parts)) == len(word))
-            if known:
-                parts[0] = " " + parts[0]
-                ids = b"".join([self.parts.get(part) or self._part(part) for part in parts])
-            else:
+            if not known:
                 found = self._tokenizer.encode(" " + word, add_special_tokens=False)
                 ids = np.array(found.ids, "<u4").tobytes()
+            elif len(parts) == 1:
+                ids = self._encode_part(_SPACE, word)
+            else:
+                # The first part stands after the space, as a word of its own would.
+                find = self.parts.get
+                ids = self[parts[0]] + b"".join([find(part) or self._part(part) for part in parts[1:]])
         self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
-        if part.isascii():
-            symbols = part.replace(" ", _SPACE).replace("\n", _LINE_BREAK)
-        else:
-            symbols = part.encode().decode("latin-1").translate(_VISIBLE)
-        id_bytes = self._id_bytes
-        ids = self.parts[part] = b"".join([id_bytes[token.id] for token in self._model.tokenize(symbols)])
+        ids = self.parts[part] = self._encode_part("", part)
         return ids
 
+    def _encode_part(self, before: str, part: str) -> bytes:
+        if part == "\n":
+            part = _LINE_BREAK
+        elif not part.isascii():
+            part = part.encode().decode("latin-1").translate(_VISIBLE)
+        id_bytes = self._id_bytes
+        return b"".join([id_bytes[token.id] for token in self._model.tokenize(before + part)])
+
 
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
@@ -89,21 +89,52 @@ class WordEncoder:
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._words = _Words(self._tokenizer, self._id_bytes, {})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._words) + len(self._words.parts) > self._most_words:
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The ids of each text; NULL is the empty text."""
+        if 2 * (len(self._words) + len(self._words.parts)) > self._most_words:
             earlier = dict(self._words)
             self._words = _Words(self._tokenizer, self._id_bytes, earlier)
-        find = self._words.__getitem__
-        found = []
-        for text in texts:
-            if any(token in text for token in self._added):
-                whole = self._tokenizer.encode(text, add_special_tokens=False).ids
-                found.append(np.array(whole, "<u4").tobytes())
-                continue
-            first, *others = _words(text)
-            start = self._tokenizer.encode(first, add_special_tokens=False).ids
-            found.append(np.array(start, "<u4").tobytes() + b"".join(map(find, others)))
-        return found
+        rows = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).fill_null("")
+        whole = np.zeros(len(rows), bool)
+        for token in self._added:
+            whole |= pc.match_substring(rows, token).to_numpy(zero_copy_only=False)
+        loose = pc.match_substring_regex(rows, _LOOSE_SPACE).to_numpy(zero_copy_only=False) & ~whole
+        found = np.empty(len(rows), object)
+        for row in np.flatnonzero(whole):
+            found[row] = self._encode_alone(rows[row].as_py())
+        for row in np.flatnonzero(loose):
+            first, *others = _AFTER_WORD.split(rows[row].as_py())
+            found[row] = self._encode_alone(first) + b"".join(map(self._words.__getitem__, others))
+        plain = ~(whole | loose)
+        if not plain.all():
+            rows = rows.filter(pa.array(plain))
+        for row, ids in zip(np.flatnonzero(plain), self._encode_plain(rows)):
+            found[row] = ids
+        return found.tolist()
+
+    def _encode_alone(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_plain(self, rows: pa.Array) -> list[bytes]:
+        """Ids of texts whose spaces each follow a visible character."""
+        split = pc.split_pattern(rows, " ")
+        words = split.flatten().dictionary_encode()
+        firsts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        # The first word of a text stands after no space.
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        places = words.indices.to_numpy().astype(np.int64)
+        alone = [different[place] for place in places[firsts]]
+        places[firsts] = np.arange(len(different), len(different) + len(firsts))
+        ids = [*map(self._words.__getitem__, different), *map(self._encode_alone, alone)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # Each word's ids are copied to where the word stands.
+        lengths = sizes[places]
+        ends = np.cumsum(lengths)
+        taken = np.repeat(starts[places] - ends + lengths, lengths) + np.arange(lengths.sum())
+        raw = np.frombuffer(b"".join(ids), "<u4")[taken].tobytes()
+        cuts = [*((ends - lengths)[firsts] * 4).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import slices, texts
+from shopstar.llm.batches import slices
 from shopstar.llm.encoding import END_ID, byte_bpe_file, word_encoder
 from shopstar.session import scratch_folder
 
@@ -111,7 +111,7 @@ def _cut(tokenizer_file: str, size: int):
         seen = [0] * (size + 1)
         for batch in slices(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts(batch))):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 ids += _END
                 total = len(ids) // 4
                 start, end = 0, total % size or size

@@ -16,12 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import slices, texts
+from shopstar.llm.batches import slices
 from shopstar.llm.encoding import END_ID, byte_bpe_file, word_encoder
 from shopstar.session import scratch_folder
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
+#: Texts encoded together: words they share are looked up once.
+TEXTS_AT_ONCE = 1000
 
 _END = np.array([END_ID], "<u4").tobytes()
 
@@ -30,8 +32,8 @@ def _encode(tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = word_encoder(tokenizer_file), 0
         file_no = TaskContext.get().partitionId()
-        for batch in slices(batches):
-            ids = [found + _END for found in encoder.encode(texts(batch))]
+        for batch in slices(batches, TEXTS_AT_ONCE):
+            ids = [found + _END for found in encoder.encode(batch.column("text"))]
             lengths = np.array([len(found) // 4 for found in ids], np.int64)
             ends = np.cumsum(lengths)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from shopstar.llm.decontaminate import find_benchmark_text
-from shopstar.llm.encoding import byte_bpe_file, word_encoder
+from shopstar.llm.encoding import WordEncoder, byte_bpe_file, word_encoder
 from shopstar.llm.importance import gram_counts, importance_weights, resample, top_threshold
 from shopstar.llm.language import identify_languages, label_words, learn_languages
 from shopstar.llm.packing import Capacity, pack_documents, plan_fillings
@@ -126,6 +126,28 @@ def test_word_by_word_ids_equal_whole_texts():
     assert np.frombuffer(found[3000], "<u4").tolist() == [64, 220, 50256, 275]
 
 
+def test_words_are_looked_up_once_for_all_texts_together():
+    encoder, asked = WordEncoder(byte_bpe_file()), []
+
+    class Asked(dict):
+        parts = {}
+
+        def __missing__(self, word):
+            asked.append(word)
+            return b"\1\0\0\0"
+
+    encoder._words = Asked()
+    found = encoder.encode(pa.array(["a word, a word", None, "one word,"]))
+    assert len(asked) == len(set(asked)) and [len(ids) // 4 for ids in found] == [4, 0, 2]
+
+
+def test_remembered_words_stay_within_their_limit():
+    encoder = WordEncoder(byte_bpe_file(), most_words=1000)
+    for start in range(0, 20_000, 100):
+        encoder.encode([f"a {n:05d}" for n in range(start, start + 100)])
+        assert len(encoder._words) + len(encoder._words.parts) + len(encoder._words._earlier) <= 1300
+
+
 def test_token_files_give_back_all_ids_in_order(spark, scratch_dir):
     texts = made_up_texts(50, seed=5)
     write_token_files(corpus(spark, texts), f"{scratch_dir}/tokens", byte_bpe_file())
