@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar.operators import number_rows
-from shopstar.plans import analytics
+from shopstar.plans import analytics, star
 from shopstar.plans.load import extend_star, load_warehouse
 from shopstar.plans.sql_reports import STATEMENTS, run_sql_reports
 from shopstar.plans.star import STAR_COLUMNS, Warehouse, star_schema, star_view
@@ -66,6 +66,24 @@ def test_the_star_view_catches_up_after_a_stop(spark, batches):
     assert spark.read.parquet(f"{folder}/star").where("order_id = 'late'").count() == 1
 
 
+def test_a_load_joins_customers_and_products_once(spark, batches, monkeypatch):
+    """The star view gets its rows from the joins of the master table, late items of an order too."""
+    first, whole = tempfile.mkdtemp(prefix="single-items-"), batches[1]
+    for name in os.listdir(batches[0]):
+        table = spark.read.parquet(f"{whole}/{name}")
+        table.where("order_item_id = 1" if name.startswith("order_lines") else "true").write.parquet(f"{first}/{name}")
+    folder = tempfile.mkdtemp(prefix="late-items-")
+    with monkeypatch.context() as patched:
+        patched.setattr(star, "star_schema", None)
+        before = load_warehouse(spark, RawTables(spark, first), folder)
+        added = load_warehouse(spark, RawTables(spark, whole), folder)
+    grown = Warehouse.load(spark, folder)
+    assert min(before["fact_orders"], added["fact_orders"]) > 0
+    items = ["order_id", "order_item_id", "price", "customer_id", "product_id", "seller_id"]
+    assert same(grown.star.select(*items), star_view(spark, whole).select(*items))
+    assert same(grown.star, star_schema(grown))
+
+
 @pytest.mark.parametrize("size", ["tiny", "odd"])
 def test_sql_text_gives_the_reports(spark, request, size):
     raw = request.getfixturevalue(size)

@@ -5,6 +5,7 @@ import random
 import pandas as pd
 import pytest
 
+from shopstar.functions import packed_id, unpacked_id
 from shopstar.operators import (exact_medians, keep_first, log_bucket,
                                 ntile_bucket_sql, number_rows, prefix_bucket,
                                 quantile_bucket_sql)
@@ -96,3 +97,11 @@ def test_medians_take_the_mean_of_the_two_middle_values(spark):
     # a: 1 2 2 4 9 10; b: -3 5 7.
     assert exact_medians(df, ["a", "b"]) == {"a": 3.0, "b": 5.0}
     assert exact_medians(df.where("a > 100"), ["a"]) == {"a": None}
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    ids = ["00ff" * 8, "00FF" * 8, "abc", "ab", "", "\0", "\x01a", "não", "0" * 31, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    got = rows.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in got] == ids
+    assert len({bytes(r.packed) for r in got[:-1]}) == len(ids) - 1 and len(got[0].packed) == 17
