@@ -48,17 +48,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
     """Keep the document with the smallest id of each group of near copies."""
     groups = near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias(_KEY)).agg(
         F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias(_ROWS))
-    ids = _keyed(docs).select(_KEY, "doc_id").distinct()
+    members = _keyed(docs).select(_KEY, "doc_id").distinct().join(groups, _KEY)
     first = F.struct(F.col("doc_id").isNull(), "doc_id", _KEY)
-    kept = (ids.join(groups, _KEY).groupBy("component_id")
-               .agg(F.min_by(F.struct(_KEY, _ROWS), first).alias("kept")).select("kept.*"))
-    # Stored, so that its size is known and the texts need not be shuffled to meet it.
-    folder = scratch_folder(spark, "kept")
-    kept.write.parquet(folder)
-    chosen = _keyed(docs).join(spark.read.parquet(folder), _KEY)
+    kept = (members.groupBy("component_id")
+                   .agg(F.min_by(F.struct(_KEY, _ROWS), first).alias("kept")).select("kept.*"))
+    # Most documents stay as they are.  The others are stored (0 rows stay of a copy), so that their
+    # size is known and the texts need not be shuffled to meet them.
+    folder = scratch_folder(spark, "copies")
+    (members.select(_KEY).join(kept, _KEY, "left").select(_KEY, F.coalesce(_ROWS, F.lit(0)).alias(_ROWS))
+            .where(F.col(_ROWS) != 1).write.parquet(folder))
+    copies = spark.read.parquet(folder)
     # Only rows that repeat in full share a key.
-    return (chosen.where(F.col(_ROWS) == 1).select(*docs.columns)
-                  .union(chosen.where(F.col(_ROWS) > 1).dropDuplicates([_KEY]).select(*docs.columns)))
+    repeated = _keyed(docs).join(copies.where(F.col(_ROWS) > 1), _KEY, "left_semi").dropDuplicates([_KEY])
+    return (_keyed(docs).join(copies, _KEY, "left_anti").select(*docs.columns)
+                        .union(repeated.select(*docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

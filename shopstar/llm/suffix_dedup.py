@@ -15,6 +15,7 @@ document with a smaller ``doc_id``.  The work is dealt out so that equal strings
 4. The repeated ranges return to their documents and are cut out.
 
 Between steps, rows travel packed: one binary value holds what a task has for another one.
+Texts travel compressed, each on its own.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.llm.batches import row_key, run_starts
+from shopstar.llm.batches import row_key, run_starts, slices
 
 WIDTH = 50
 ANCHOR = 16
@@ -75,7 +76,7 @@ def _pack(parts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """
     from zstandard import ZstdCompressor
 
-    compress = ZstdCompressor(level=1).compress
+    compress = ZstdCompressor(level=5).compress
     order = np.argsort(parts, kind="stable")
     parts = parts[order]
     starts = run_starts(parts)
@@ -110,6 +111,24 @@ def _unpack(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return rows
 
 
+def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from zstandard import ZstdCompressor
+
+    compress = ZstdCompressor(level=3).compress
+    for batch in slices(batches):
+        at = batch.schema.get_field_index("data")
+        yield batch.set_column(at, "data", pa.array(map(compress, batch.column(at).to_pylist()), pa.binary()))
+
+
+def _with_texts(documents: pa.Table) -> pa.Table:
+    """Documents with their texts as :func:`_compress_texts` got them."""
+    from zstandard import ZstdDecompressor
+
+    at = documents.schema.get_field_index("data")
+    texts = map(ZstdDecompressor().decompress, documents.column(at).to_pylist())
+    return documents.set_column(at, "data", pa.array(texts, pa.binary()))
+
+
 def _part(anchors: np.ndarray, parts: int) -> np.ndarray:
     return (anchors >> np.uint64(8)) % np.uint64(parts)
 
@@ -346,14 +365,25 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, most_holders: int = MOST
     size = data.agg(F.sum(F.length("data"))).first()[0] or 0
     parts = int(size // GROUP_BYTES) + 1
     anchor_parts = parts // 4 + 1
-    grouped = data.withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).groupBy("part")
+    grouped = (data.mapInArrow(_compress_texts, data.schema)
+                   .withColumn("part", F.pmod("key", F.lit(parts)).cast("int")).groupBy("part"))
+    emit_anchors, cut_pieces = _emit_anchors(width, anchor_parts), _cut_pieces(width, parts)
+
+    def anchors(documents: pa.Table) -> pa.Table:
+        return emit_anchors(_with_texts(documents))
+
+    def pieces_of(documents: pa.Table, anchors_of: pa.Table) -> pa.Table:
+        return cut_pieces(_with_texts(documents), anchors_of)
+
+    def without_ranges(documents: pa.Table, ranges: pa.Table) -> pa.Table:
+        return _remove_ranges(_with_texts(documents), ranges)
 
-    shared = (grouped.applyInArrow(_emit_anchors(width, anchor_parts), _PACKED)
+    shared = (grouped.applyInArrow(anchors, _PACKED)
                      .groupBy("part").applyInArrow(_shared_anchors(most_holders), _PACKED))
-    pieces = grouped.cogroup(shared.groupBy("part")).applyInArrow(_cut_pieces(width, parts), _PIECES)
+    pieces = grouped.cogroup(shared.groupBy("part")).applyInArrow(pieces_of, _PIECES)
     ranges = pieces.groupBy("part").applyInArrow(_repeated_ranges(width, parts), _PACKED)
     return grouped.cogroup(ranges.groupBy("part")).applyInArrow(
-        _remove_ranges,
+        without_ranges,
         T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("key", T.LongType()),
                       data.schema["others"],
                       *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")],

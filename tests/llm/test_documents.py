@@ -23,7 +23,7 @@ from shopstar.llm.language import identify_languages, label_words, learn_languag
 from shopstar.llm.packing import Capacity, pack_documents, plan_fillings
 from shopstar.llm.simhash import near_duplicates
 from shopstar.llm.suffix_dedup import (
-    _cut_pieces, _emit_anchors, _piece_type, _shared_anchors, _unpack, remove_repeats)
+    _compress_texts, _cut_pieces, _emit_anchors, _piece_type, _shared_anchors, _unpack, _with_texts, remove_repeats)
 from shopstar.llm.token_counts import PieceCounter, count_tokens
 from shopstar.llm.token_files import read_token_files, write_token_files
 from tests.llm.rows import corpus, made_up_texts
@@ -73,6 +73,14 @@ def test_a_group_sends_each_string_of_a_crowded_passage_once():
     assert len(within) == 151 and {row["doc"] for row in within} == {0}
 
 
+def test_texts_travel_compressed():
+    text = b"made up words that are said again and again, " * 20
+    docs = pa.record_batch({"doc_id": [1, 2], "data": [text, b""]})
+    sent = pa.Table.from_batches(_compress_texts(iter([docs])))
+    assert len(sent.column("data")[0].as_py()) < len(text) / 5
+    assert _with_texts(sent).to_pylist() == docs.to_pylist()
+
+
 def test_rows_without_id_neither_cut_nor_are_cut(spark):
     text = "made up words that go on for rather more than fifty bytes in all"
     found = remove_repeats(corpus(spark, [text, text, text], [None, 5, 6])).collect()

@@ -80,6 +80,19 @@ def test_one_of_each_group_of_copies_stays(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [3, 7, 8]
 
 
+def test_texts_are_not_shuffled_to_find_the_few_copies(spark):
+    texts = [" ".join(f"{word}{i}" for word in "these words are made up".split()) for i in range(3000)]
+    docs = corpus(spark, [*texts, texts[7], texts[8]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
 def test_leaks_go_and_passages_are_cut(spark, scratch_dir):
     passage = "these ten words stand for a passage of some benchmark item here"
     spark.createDataFrame([("a", passage)], "item_id string, text string").write.mode("overwrite").parquet(
